@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.barrier import evaluate_once
 from ordertide.functions.money import WORK
 from ordertide.functions.timeparse import parse_instant
 
@@ -163,7 +164,8 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
     )
     amount = F.coalesce(F.col("_amount_given"), F.when(backfill > 0, backfill))
 
-    return stage3.select(
+    # Filters on the reject reason must not re-run the parse (see evaluate_once).
+    return evaluate_once(stage3.select(
         *LANDING_COLUMNS,
         "body",
         "order_id",
@@ -175,13 +177,13 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
         typed_items.alias("items"),
         "promo_code",
         reason.alias("reject_reason"),
-    )
+    ))
 
 
 def rejected_orders(parsed: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected record with its reason."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "doc_id", "order_id", "reject_reason", "body", "received_at"
+        "doc_id", "order_id", "reject_reason", "body", "received_at", "source_file"
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.functions.barrier import evaluate_once
 from ordertide.functions.money import MONEY_SUM
 from ordertide.schemas import NOT_NULL, PRIMARY_KEYS, TEXT_LIMITS
 
@@ -239,8 +240,10 @@ def field_quality_profile(docs: DataFrame) -> DataFrame:
     Considers records whose body is a JSON object; one scan, one row per field.
     """
     struct = ",".join(f"{n}:variant" for n, _ in ORDER_FIELD_KINDS)
-    objs = docs.select(
-        F.expr(f"try_variant_get(try_parse_json(body), '$', 'struct<{struct}>')").alias("o")
+    objs = evaluate_once(
+        docs.select(
+            F.expr(f"try_variant_get(try_parse_json(body), '$', 'struct<{struct}>')").alias("o")
+        )
     ).where(F.col("o").isNotNull())
     kinds = objs.select(
         *[F.expr(_json_kind(f"o.{n}")).alias(f"k_{n}") for n, _ in ORDER_FIELD_KINDS],
@@ -282,9 +285,8 @@ def schema_drift_keys(docs: DataFrame, known: tuple[str, ...] = KNOWN_ORDER_KEYS
 
     ``first_seen`` is the key's earliest landing over all months.
     """
-    keys = docs.select(
-        "received_at",
-        F.array_distinct(F.json_object_keys("body")).alias("keys"),
+    keys = evaluate_once(
+        docs.select("received_at", F.array_distinct(F.json_object_keys("body")).alias("keys"))
     ).where(F.col("keys").isNotNull())
     extra = keys.select(
         "received_at",

@@ -59,6 +59,7 @@ from ordertide.schemas import (
 )
 from ordertide.session import ensure_utc
 from ordertide.sources.curated import read_fact
+from ordertide.sources.files import spread
 
 # Steps of a run, in the order they write.
 STEPS = ("archive", "quarantine", "dimensions", "fact", "state", "metrics")
@@ -224,7 +225,7 @@ def run_batch(
     write_raw_archive(
         landed.observe(obs_read, F.count(F.lit(1)).alias("records_read")), wh.raw, result.run_id
     )
-    archived = spark.read.schema(ORDER_DOCS).parquet(f"{wh.raw}/run_id={result.run_id}")
+    archived = spread(spark.read.schema(ORDER_DOCS).parquet(f"{wh.raw}/run_id={result.run_id}"))
     done("archive")
 
     # 2. Quarantine.

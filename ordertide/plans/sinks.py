@@ -8,7 +8,7 @@
   a rerun is idempotent.  Rows are range-partitioned on
   ``(order_date, order_id)`` first: a busy day is split across several
   tasks, and each task writes few files.
-* The quarantine is partitioned by landing date and overwritten the same way.
+* The quarantine is partitioned by landing month and overwritten the same way.
 """
 
 from __future__ import annotations
@@ -30,14 +30,20 @@ def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Replace the quarantine of the landing dates present in ``rejects``."""
+    """Replace the quarantine of the landing months present in ``rejects``.
+
+    Rejects are a small share of the records, so they are stored by landing
+    month (``received_month=yyyy-MM``), one task per month (hash
+    partitioning; a range partitioning would re-run the whole parse just to
+    sample its keys).
+    """
     (
-        rejects.select(*column_names(REJECTED_ORDERS))
-        .withColumn("received_date", F.to_date("received_at"))
-        .repartitionByRange("received_date", "doc_id")
+        rejects.select(*column_names(REJECTED_ORDERS), "source_file")
+        .withColumn("received_month", F.date_format("received_at", "yyyy-MM"))
+        .repartition("received_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("received_date")
+        .partitionBy("received_month")
         .parquet(path)
     )
 

@@ -3,7 +3,7 @@
 ::
 
     <target>/raw/run_id=<id>/                 every landed record of each run
-    <target>/quarantine/received_date=<d>/    rejected records
+    <target>/quarantine/received_month=<m>/   rejected records
     <target>/curated/dim_user/                user dimension (SCD type 1)
     <target>/curated/dim_product/             product dimension (SCD type 1)
     <target>/curated/fact_order/order_date=<d>/   order-line fact

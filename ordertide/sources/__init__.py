@@ -6,6 +6,7 @@ from ordertide.sources.files import (
     read_orders_json_array,
     read_orders_json_lines,
     read_table,
+    spread,
 )
 from ordertide.sources.curated import read_fact, scan_fact_day
 
@@ -17,4 +18,5 @@ __all__ = [
     "read_orders_json_lines",
     "read_table",
     "scan_fact_day",
+    "spread",
 ]

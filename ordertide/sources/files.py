@@ -22,9 +22,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table, or a Parquet file written as one row group, scans as a
+    single task, and every per-record step after it (JSON parsing above all)
+    would then use one core.  Large inputs already scan as many splits and
+    are left alone, so this never adds a shuffle at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Landed order records stored as a Parquet table."""
-    return read_table(spark, path, ORDER_DOCS)
+    """Landed order records stored as a Parquet table, spread over the cores."""
+    return spread(read_table(spark, path, ORDER_DOCS))
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
