@@ -139,10 +139,10 @@ def dim_product_uncast(fact: DataFrame, product_lookup: DataFrame) -> DataFrame:
     )
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Project ``df`` to the declared column order and types."""
+def conform(df: DataFrame, schema, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project ``df`` to the declared column order and types (plus ``keep``)."""
     return df.select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields], *keep
     )
 
 

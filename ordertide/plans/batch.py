@@ -264,13 +264,19 @@ def run_batch(
         done("dimensions")
 
         obs_fact = Observation("fact")
-        observed = fact_lines.observe(
-            obs_fact,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if("price_defaulted").alias("prices_defaulted"),
-            F.max("created_at").alias("max_created_at"),
+        typed = conform(fact_lines, FACT_ORDER, keep=("price_defaulted",))
+        write_fact_partitions(
+            typed,
+            wh.fact_order,
+            (
+                obs_fact,
+                [
+                    F.count(F.lit(1)).alias("rows"),
+                    F.count_if("price_defaulted").alias("prices_defaulted"),
+                    F.max("created_at").alias("max_created_at"),
+                ],
+            ),
         )
-        write_fact_partitions(conform(observed, FACT_ORDER), wh.fact_order)
         got = obs_fact.get
         metrics["rows_fact_order"] = got["rows"]
         metrics["prices_defaulted"] = got["prices_defaulted"]

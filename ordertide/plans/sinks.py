@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,11 +67,19 @@ def stage(df: DataFrame, path: str, schema: StructType | None = None) -> DataFra
     return reader.parquet(path)
 
 
-def write_fact_partitions(fact: DataFrame, path: str) -> None:
-    """Replace the fact's dates present in ``fact``; other dates are untouched."""
+def write_fact_partitions(
+    fact: DataFrame, path: str, observation: tuple[Observation, list[Column]] | None = None
+) -> None:
+    """Replace the fact's dates present in ``fact``; other dates are untouched.
+
+    ``observation`` collects metrics while writing; it is attached above the
+    range exchange, so the partitioner's sampling pass does not count rows.
+    """
+    ranged = fact.repartitionByRange("order_date", "order_id")
+    if observation is not None:
+        ranged = ranged.observe(observation[0], *observation[1])
     (
-        fact.select(*column_names(FACT_ORDER))
-        .repartitionByRange("order_date", "order_id")
+        ranged.select(*column_names(FACT_ORDER))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_date")
