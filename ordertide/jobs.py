@@ -297,3 +297,12 @@ def table_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows, files, partitions and bytes of each written table."""
     target, _ = _full_load_into(spark, input_dir, "table_summary")
     return _table_summary(spark, target)
+
+
+def daily_incremental_replay(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fact left by replaying one daily incremental run per landing day."""
+    from ordertide.plans.replay import replay_daily_incremental
+
+    target = fresh_target(spark, "daily_incremental_replay")
+    replay_daily_incremental(spark, order_docs(spark, input_dir), target)
+    return read_fact(spark, Warehouse(target).fact_order)

@@ -24,9 +24,10 @@ UNKNOWN_PRODUCT = "Unknown Product"
 UNKNOWN_CATEGORY = "UNKNOWN"
 
 
-def order_lines(latest: DataFrame) -> DataFrame:
+def order_lines(latest: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per item of each order version, keeping the item position."""
     return latest.select(
+        *carry,
         "order_id",
         "user_id",
         "amount",
@@ -42,7 +43,9 @@ def fact_order(latest: DataFrame) -> DataFrame:
     return conform(fact_order_uncast(latest), FACT_ORDER)
 
 
-def fact_order_uncast(latest: DataFrame, with_flags: bool = False) -> DataFrame:
+def fact_order_uncast(
+    latest: DataFrame, with_flags: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The order-line fact: one row per item with a sku, 14 declared columns.
 
     ``qty`` and ``price`` are the item's (a missing price is 0), ``line_total``
@@ -50,7 +53,7 @@ def fact_order_uncast(latest: DataFrame, with_flags: bool = False) -> DataFrame:
     zero to cents, and the calendar columns are the UTC parts of the order's
     ``created_at``.  A sku repeated within an order gives two rows.
     """
-    lines = order_lines(latest).where(F.coalesce(F.col("item.sku"), F.lit("")) != "")
+    lines = order_lines(latest, carry).where(F.coalesce(F.col("item.sku"), F.lit("")) != "")
     price = F.col("item.price")
     qty = F.col("item.qty")
     return lines.select(
@@ -69,6 +72,7 @@ def fact_order_uncast(latest: DataFrame, with_flags: bool = False) -> DataFrame:
         "created_at",
         "promo_code",
         *([F.col("item.price_defaulted").alias("price_defaulted")] if with_flags else []),
+        *carry,
     )
 
 
