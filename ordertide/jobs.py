@@ -306,3 +306,13 @@ def daily_incremental_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     target = fresh_target(spark, "daily_incremental_replay")
     replay_daily_incremental(spark, order_docs(spark, input_dir), target)
     return read_fact(spark, Warehouse(target).fact_order)
+
+
+def dim_user_history(
+    spark: SparkSession, input_dir: str, delivered_at: str = "2026-01-01T00:00:00+00:00"
+) -> DataFrame:
+    """Type 2 user history after applying the user lookup as one delivery."""
+    from ordertide.operators.history import apply_delivery, empty_history
+
+    when = dt.datetime.fromisoformat(delivered_at)
+    return apply_delivery(empty_history(spark), user_lookup_raw(spark, input_dir), when)

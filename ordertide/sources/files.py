@@ -103,7 +103,17 @@ def read_orders_json_array(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
     )
-    split = files.select(
+    return explode_json_arrays(files)
+
+
+def explode_json_arrays(texts: DataFrame) -> DataFrame:
+    """Split texts that each hold one JSON array of orders into landed records.
+
+    ``texts`` has ``source_file``, ``received_at`` and ``value``.  Elements
+    are kept as JSON text, unparsed, so one bad element never hides the rest;
+    a text that is not a JSON array fails the job.
+    """
+    split = texts.select(
         "source_file",
         "received_at",
         F.from_json("value", "array<string>").alias("_records"),
