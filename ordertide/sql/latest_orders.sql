@@ -1,0 +1,3 @@
+SELECT order_id, user_id, TRY_CAST(round(amount, 2) AS DECIMAL(12, 2)) AS amount, currency,
+       created_at, promo_code, doc_id
+FROM latest
