@@ -89,6 +89,18 @@ def latest_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     return O.latest_orders(normalize_orders(spark, input_dir))
 
 
+def shared_latest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Latest versions computed once for jobs that read them in several branches.
+
+    The parse and the deduplication shuffle run once; the result is a
+    reliable checkpoint in the shared ``spark.checkpoint.dir``, which also
+    cuts the lineage, so the branches and any recomputation after a lost
+    executor read the checkpoint instead of parsing again.
+    """
+    checkpoint_root(spark)
+    return latest_orders(spark, input_dir).checkpoint(eager=True)
+
+
 def latest_order_headers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Latest versions without their items: one row per order."""
     return latest_orders(spark, input_dir).select(
@@ -118,7 +130,7 @@ def build_dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, input_dir: str) -> DataFrame:
-    latest = latest_orders(spark, input_dir)
+    latest = shared_latest(spark, input_dir)
     fact_u = S.fact_order_uncast(latest)
     return Q.conform_schema(
         {
@@ -133,7 +145,7 @@ def conform_schema(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def constraint_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    latest = latest_orders(spark, input_dir)
+    latest = shared_latest(spark, input_dir)
     fact = S.fact_order(latest)
     return Q.constraint_audit(
         S.dim_user(latest, user_lookup_raw(spark, input_dir)),
@@ -158,17 +170,17 @@ def daily_sales_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def product_sales_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
-    fact = build_fact_order(spark, input_dir)
+    fact = S.fact_order(shared_latest(spark, input_dir))
     return R.product_sales_by_category(fact, S.dim_product(fact, product_lookup_raw(spark, input_dir)))
 
 
 def top_products(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
-    fact = build_fact_order(spark, input_dir)
+    fact = S.fact_order(shared_latest(spark, input_dir))
     return R.top_products(fact, S.dim_product(fact, product_lookup_raw(spark, input_dir)), n)
 
 
 def country_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    latest = latest_orders(spark, input_dir)
+    latest = shared_latest(spark, input_dir)
     return R.country_sales(S.dim_user(latest, user_lookup_raw(spark, input_dir)), S.fact_order(latest))
 
 
@@ -200,7 +212,7 @@ def fact_preview(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
 
 
 def unknown_lookup_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    latest = latest_orders(spark, input_dir)
+    latest = shared_latest(spark, input_dir)
     return Q.unknown_lookup_keys(
         latest, S.fact_order(latest), user_lookup_raw(spark, input_dir), product_lookup_raw(spark, input_dir)
     )
@@ -211,7 +223,7 @@ def duplicate_lookup_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def price_vs_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
-    fact = build_fact_order(spark, input_dir)
+    fact = S.fact_order(shared_latest(spark, input_dir))
     return Q.price_vs_catalogue(fact, S.dim_product(fact, product_lookup_raw(spark, input_dir)))
 
 
@@ -316,3 +328,11 @@ def dim_user_history(
 
     when = dt.datetime.fromisoformat(delivered_at)
     return apply_delivery(empty_history(spark), user_lookup_raw(spark, input_dir), when)
+
+
+def archive_raw_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw archive of a full load: every landed record, before any filter."""
+    target, result = _full_load_into(spark, input_dir, "archive_raw_orders")
+    from ordertide.schemas import ORDER_DOCS
+
+    return spark.read.schema(ORDER_DOCS).parquet(f"{Warehouse(target).raw}/run_id={result.run_id}")

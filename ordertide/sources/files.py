@@ -53,6 +53,8 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     missing = [c for c in column_names(schema) if c not in df.columns]
