@@ -6,8 +6,8 @@
 * The fact is partitioned by ``order_date`` and written with dynamic
   partition overwrite, so only the dates present in a batch are replaced and
   a rerun is idempotent.  Rows are range-partitioned on
-  ``(order_date, order_id)`` first: a busy day is split across several
-  tasks, and each task writes few files.
+  ``(order_date, order_id, sku)`` first: a busy day (or even one huge order)
+  is split across several tasks, and each task writes few files.
 * The quarantine is partitioned by landing month and overwritten the same way.
 """
 
@@ -29,18 +29,20 @@ def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
     docs.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/run_id={run_id}")
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
+def write_quarantine(rejects: DataFrame, path: str, spread: int = 16) -> None:
     """Replace the quarantine of the landing months present in ``rejects``.
 
-    Rejects are a small share of the records, so they are stored by landing
-    month (``received_month=yyyy-MM``), one task per month (hash
-    partitioning; a range partitioning would re-run the whole parse just to
-    sample its keys).
+    Rejects are stored by landing month (``received_month=yyyy-MM``).  Each
+    month is hashed over ``spread`` tasks by ``doc_id``, so a feed that
+    suddenly sends mostly bad records does not land in one task, while a
+    month still gets at most ``spread`` files (a range partitioning would
+    re-run the whole parse just to sample its keys).
     """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(spread))
     (
         rejects.select(*column_names(REJECTED_ORDERS), "source_file")
         .withColumn("received_month", F.date_format("received_at", "yyyy-MM"))
-        .repartition("received_month")
+        .repartition("received_month", bucket)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("received_month")
@@ -75,7 +77,7 @@ def write_fact_partitions(
     ``observation`` collects metrics while writing; it is attached above the
     range exchange, so the partitioner's sampling pass does not count rows.
     """
-    ranged = fact.repartitionByRange("order_date", "order_id")
+    ranged = fact.repartitionByRange("order_date", "order_id", "sku")
     if observation is not None:
         ranged = ranged.observe(observation[0], *observation[1])
     (

@@ -42,7 +42,14 @@ from ordertide.operators.star import (
 from ordertide.functions.timeparse import parse_instant
 from ordertide.operators.star import UNKNOWN_COUNTRY, UNKNOWN_EMAIL
 from ordertide.plans.batch import merge_dim_product, merge_dim_user, read_or_empty
-from ordertide.plans.sinks import append_rows, clear_fact_dates, stage, write_fact_partitions, write_table
+from ordertide.plans.sinks import (
+    append_rows,
+    clear_fact_dates,
+    stage,
+    write_fact_partitions,
+    write_quarantine,
+    write_table,
+)
 from ordertide.plans.warehouse import Warehouse, new_run_id
 from ordertide.schemas import (
     DIM_PRODUCT,
@@ -137,13 +144,7 @@ def _replace_quarantine(spark: SparkSession, parsed: DataFrame, wh: Warehouse, r
     n = rejects.count()
     if staged.limit(1).count() == 0:
         return n
-    (
-        staged.repartition("received_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("received_month")
-        .parquet(wh.quarantine)
-    )
+    write_quarantine(staged.drop("received_month"), wh.quarantine)
     return n
 
 

@@ -31,7 +31,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     are left alone, so this never adds a shuffle at scale.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    try:
+        scanned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan their own scans
+        return df
+    if scanned < wanted:
         return df.repartition(wanted)
     return df
 
