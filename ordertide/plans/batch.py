@@ -247,6 +247,10 @@ def run_batch(
     metrics.update(obs_valid.get)
     metrics["duplicates_removed"] = metrics["records_valid"] - n_latest
     metrics["orders_kept"] = n_latest
+    if cutoff is None:
+        # Without a cutoff no valid record is cut; the metric only exists for
+        # runs that have one (then read = valid + cut + rejected).
+        metrics.pop("records_cut")
 
     fact_lines = fact_order_uncast(latest, with_flags=True)
     fact = conform(fact_lines, FACT_ORDER)

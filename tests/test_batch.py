@@ -163,3 +163,19 @@ def test_json_array_and_lines_sources(spark, tmp_path):
     bad.write_text(json.dumps(SAMPLE_ORDERS)[:-40])
     with pytest.raises(Exception):
         read_orders_json_array(spark, str(bad.parent)).count()
+
+
+def test_metric_names(spark, target):
+    docs, users, products = inputs(spark)
+    full = B.full_load(spark, docs, users, products, target)
+    assert set(full.metrics) == {
+        "records_read", "records_valid", "rejected_malformed", "rejected_missing_id",
+        "rejected_missing_created_at", "rejected_invalid_created_at", "rejected_no_items",
+        "duplicates_removed", "orders_kept", "prices_defaulted", "rows_dim_user", "rows_dim_product",
+        "rows_fact_order",
+    }
+    incr = B.incremental_load(spark, docs, users, products, target, since="2025-08-21")
+    m = incr.metrics
+    assert m["records_cut"] == 3
+    assert m["records_read"] == m["records_valid"] + m["records_cut"] + sum(
+        v for k, v in m.items() if k.startswith("rejected_"))
