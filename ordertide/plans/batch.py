@@ -110,6 +110,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def observed(obs: Observation, counts: list[str], **others) -> dict:
+    """Metrics of a finished observation; an input with no partitions runs no
+    task and reports nothing, which means zero counts."""
+    try:
+        got = dict(obs.get)
+    except Exception:
+        got = {}
+    return {**{c: 0 for c in counts}, **others, **{k: v for k, v in got.items() if v is not None or k not in counts}}
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (an empty one with only a commit marker counts)."""
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_high_water(spark: SparkSession, target: str) -> dt.date | None:
     """The latest stored high-water date, or None without usable state."""
     wh = Warehouse(target)
@@ -242,9 +261,9 @@ def run_batch(
     latest, obs_valid = prepare_latest(parsed, cutoff, wh.staging(result.run_id, "latest"))
     n_latest = latest.count()
     metrics: dict[str, int] = {}
-    metrics.update(obs_read.get)
-    metrics.update(obs_rej.get)
-    metrics.update(obs_valid.get)
+    metrics.update(observed(obs_read, ["records_read"]))
+    metrics.update(observed(obs_rej, [f"rejected_{r}" for r in REJECT_REASONS]))
+    metrics.update(observed(obs_valid, ["records_valid", "records_cut"]))
     metrics["duplicates_removed"] = metrics["records_valid"] - n_latest
     metrics["orders_kept"] = n_latest
     if cutoff is None:
@@ -263,8 +282,8 @@ def run_batch(
         obs_p = write_dimension(
             spark, dim_p, wh.dim_product, wh.staging(result.run_id, "dim_product"), merge, DIM_PRODUCT
         )
-        metrics["rows_dim_user"] = obs_u.get["rows"]
-        metrics["rows_dim_product"] = obs_p.get["rows"]
+        metrics["rows_dim_user"] = observed(obs_u, ["rows"])["rows"]
+        metrics["rows_dim_product"] = observed(obs_p, ["rows"])["rows"]
         done("dimensions")
 
         obs_fact = Observation("fact")
@@ -281,13 +300,20 @@ def run_batch(
                 ],
             ),
         )
-        got = obs_fact.get
+        got = observed(obs_fact, ["rows", "prices_defaulted"], max_created_at=None)
         metrics["rows_fact_order"] = got["rows"]
         metrics["prices_defaulted"] = got["prices_defaulted"]
         if got["rows"] and got["max_created_at"] is not None:
             result.high_water = _utc_date(got["max_created_at"])
         done("fact")
     else:
+        # Nothing to load: stored tables stay as they are, and a new target
+        # still gets every curated table, empty but with its full schema.
+        for path, schema in ((wh.dim_user, DIM_USER), (wh.dim_product, DIM_PRODUCT)):
+            if not table_exists(spark, path):
+                write_table(spark.createDataFrame([], schema), path)
+        if not table_exists(spark, wh.fact_order):
+            write_fact_partitions(spark.createDataFrame([], FACT_ORDER), wh.fact_order)
         metrics.update(rows_dim_user=0, rows_dim_product=0, rows_fact_order=0, prices_defaulted=0)
 
     # 4. State, only after every write succeeded, and only with fact rows.

@@ -179,3 +179,19 @@ def test_metric_names(spark, target):
     assert m["records_cut"] == 3
     assert m["records_read"] == m["records_valid"] + m["records_cut"] + sum(
         v for k, v in m.items() if k.startswith("rejected_"))
+
+
+def test_empty_input_keeps_schemas_and_overwrites_nothing(spark, target):
+    docs, users, products = inputs(spark, bodies=[])
+    result = B.full_load(spark, docs, users, products, target)
+    wh = Warehouse(target)
+    assert result.high_water is None and result.metrics["records_read"] == 0
+    assert read_fact(spark, wh.fact_order).count() == 0
+    assert spark.read.schema(DIM_USER).parquet(wh.dim_user).columns == [f.name for f in DIM_USER.fields]
+    assert B.read_high_water(spark, target) is None
+    full, _, _ = inputs(spark)
+    B.full_load(spark, full, users, products, target)
+    B.full_load(spark, docs, users, products, target)
+    assert read_fact(spark, wh.fact_order).count() == 8
+    assert spark.read.schema(DIM_USER).parquet(wh.dim_user).count() == 4
+    assert B.read_high_water(spark, target) == dt.date(2025, 8, 22)
