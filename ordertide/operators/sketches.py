@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import to_cents
+from ordertide.functions.scalars import with_one_row
 
 # Ship this module's task functions by value, so Python workers need not have
 # the package installed.
@@ -91,7 +92,7 @@ def approx_top_skus(
     # the sum of U_task / (k+1) over tasks, that is U / (k+1).
     merged = partial.groupBy("sku").agg(F.sum("count").alias("approx_units"))
     total = fact.agg(F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast("double").alias("U"))
-    out = merged.crossJoin(F.broadcast(total)).where(
+    out = with_one_row(merged, total).where(
         F.col("approx_units") >= F.lit(support - error) * F.col("U")
     )
     return out.select(

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.scalars import with_one_row
 from ordertide.operators.orders import LANDING_ORDER, normalize_orders, parse_order_docs
 from ordertide.operators.star import conform, fact_order_uncast
 from ordertide.plans.sinks import append_rows, write_fact_partitions
@@ -41,7 +42,7 @@ def daily_run_batches(docs: DataFrame) -> DataFrame:
     last_day = docs.agg(F.max(F.to_date("received_at")).alias("_last_day"))
     days = F.sequence(F.to_date("received_at"), F.least(F.to_date("created_at"), F.col("_last_day")))
     return (
-        valid.crossJoin(F.broadcast(last_day))
+        with_one_row(valid, last_day)
         .where(F.to_date("created_at") >= F.to_date("received_at"))
         .where(F.to_date("received_at") <= F.col("_last_day"))
         .withColumn("run_day", F.explode(days))
