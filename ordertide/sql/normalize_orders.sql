@@ -1,0 +1,2 @@
+SELECT doc_id, source_file, line_no, received_at, order_id, user_id, amount, currency, created_at, items, promo_code
+FROM valid

@@ -15,11 +15,15 @@ QUERIES = reference_queries()
 JOBS = {name: getattr(jobs, name) for name in QUERIES if hasattr(jobs, name)}
 JOBS["latest_orders"] = jobs.latest_order_headers
 # Ordered reports are compared as ordered lists; the rest as multisets.
-ORDERED = {"daily_sales", "product_sales_by_category", "top_products", "top_skus_by_units",
+ORDERED = {"daily_sales", "daily_sales_trend", "product_sales_by_category", "top_products", "top_skus_by_units",
            "orders_by_month", "fact_preview", "country_sales"}
 
 
 def norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
