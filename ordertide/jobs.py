@@ -24,6 +24,7 @@ from ordertide.operators import star as S
 from ordertide.plans import batch as B
 from ordertide.plans.profile import rows_per_partition as _rows_per_partition
 from ordertide.plans.profile import table_summary as _table_summary
+from ordertide.plans.sinks import stage
 from ordertide.plans.warehouse import Warehouse, new_run_id
 from ordertide.schemas import DIM_PRODUCT, DIM_USER, FACT_ORDER, RUN_STATE, PRODUCT_LOOKUP, USER_LOOKUP
 from ordertide.session import checkpoint_root, ensure_utc
@@ -92,13 +93,13 @@ def latest_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 def shared_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Latest versions computed once for jobs that read them in several branches.
 
-    The parse and the deduplication shuffle run once; the result is a
-    reliable checkpoint in the shared ``spark.checkpoint.dir``, which also
-    cuts the lineage, so the branches and any recomputation after a lost
-    executor read the checkpoint instead of parsing again.
+    The parse and the deduplication shuffle run once; the result is written
+    as a Parquet table in the shared ``spark.checkpoint.dir`` and read back,
+    which cuts the lineage (a lost executor re-reads the table instead of
+    parsing again) and lets each branch read only the columns it needs.
     """
-    checkpoint_root(spark)
-    return latest_orders(spark, input_dir).checkpoint(eager=True)
+    path = f"{checkpoint_root(spark)}/ordertide-stage/{new_run_id()}/latest_orders"
+    return stage(latest_orders(spark, input_dir), path)
 
 
 def latest_order_headers(spark: SparkSession, input_dir: str) -> DataFrame:
