@@ -3,9 +3,10 @@ the star schema, then record the high-water date and the run metrics.
 
 One run is a handful of Spark jobs over a single scan of the input:
 
-1. the landed records are archived under the run id and read back from the
-   archive, so everything after sees exactly what was archived;
-2. rejects are written to the quarantine while valid records flow, through
+1. the landed records are archived under the run id, each with its parsed
+   fields and reject reason, and read back from the archive, so everything
+   after sees exactly what was archived and the JSON is parsed only once;
+2. rejects are written to the quarantine, and valid records flow, through
    one shuffle on ``order_id``, into a staged table of latest versions;
 3. dimensions, then the fact, are built from that staged table and written;
 4. the state row is appended only after every write succeeded, then metrics.
@@ -238,17 +239,20 @@ def run_batch(
         if stop_after == step:
             raise StopRun(step)
 
-    # 1. Archive every landed record, then work from the archived copy.
+    # 1. Archive every landed record before any filter, together with its
+    # parse, and work from the archived copy: the JSON is parsed once, and
+    # later steps read only the typed columns they need.
     obs_read = Observation("read")
-    landed = docs.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_DOCS.fields])
+    landed = spread(docs.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_DOCS.fields]))
     write_raw_archive(
-        landed.observe(obs_read, F.count(F.lit(1)).alias("records_read")), wh.raw, result.run_id
+        parse_order_docs(landed).observe(obs_read, F.count(F.lit(1)).alias("records_read")),
+        wh.raw,
+        result.run_id,
     )
-    archived = spread(spark.read.schema(ORDER_DOCS).parquet(f"{wh.raw}/run_id={result.run_id}"))
+    parsed = spark.read.parquet(f"{wh.raw}/run_id={result.run_id}")
     done("archive")
 
     # 2. Quarantine.
-    parsed = parse_order_docs(archived)
     obs_rej = Observation("rejects")
     rejects = rejected_orders(parsed).observe(
         obs_rej,

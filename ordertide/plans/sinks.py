@@ -25,7 +25,11 @@ from ordertide.schemas import FACT_ORDER, REJECTED_ORDERS, column_names
 
 
 def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
-    """Archive every landed record of a run, before any filter, under its run id."""
+    """Archive every landed record of a run, before any filter, under its run id.
+
+    The landed columns are kept as they came (the body verbatim); the batch
+    job adds each record's parsed fields next to them.
+    """
     docs.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/run_id={run_id}")
 
 
