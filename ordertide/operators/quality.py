@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,7 +71,8 @@ def conform_schema(tables: dict[str, tuple[DataFrame, StructType]]) -> DataFrame
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "position").drop("position")
 
 
-def _pk_violations(df: DataFrame, key: tuple[str, ...]) -> Column:
+def _pk_violations(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row: the number of rows whose key occurs more than once."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("v")
     )

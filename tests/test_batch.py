@@ -6,7 +6,6 @@ All orders are the made-up documentation sample or small made-up variants.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import docs_frame, products_frame, users_frame
 from golden import SAMPLE_ORDERS, SAMPLE_PRODUCTS, SAMPLE_USERS

@@ -7,7 +7,6 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordertide import jobs
 from ordertide.operators import quality as Q
