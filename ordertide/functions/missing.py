@@ -1,8 +1,9 @@
 """Missing-value tokens of the lookup feeds.
 
-The lookups arrive as CSV text, and the upstream readers treat a fixed set of
-tokens as "no value".  We keep that rule so that, for example, the country
-code ``NA`` reads as missing exactly as it does upstream.
+The lookups arrive as CSV text, and common CSV readers treat a fixed set of
+tokens as "no value".  The lookups follow that rule, so that, for example,
+the country code ``NA`` reads as missing, as it does in a default pandas
+read of the same file.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The eight-order sample of the project documentation, as landed records.
+"""A small sample of eight landed orders, five users and six products.
 
 Invented shop data made up for the tests: orders of five users over three
 August days, with an exact re-delivery, a null amount with null prices, and

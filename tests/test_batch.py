@@ -1,6 +1,6 @@
 """Batch loads into a warehouse folder: round trips, reruns and increments.
 
-All orders are the made-up documentation sample or small made-up variants.
+All orders are the made-up eight-order sample or small made-up variants.
 """
 
 import datetime as dt

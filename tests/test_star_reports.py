@@ -1,4 +1,4 @@
-"""Star schema and reports on the documented eight-order sample (made up)."""
+"""Star schema and reports on the made-up eight-order sample."""
 
 import datetime as dt
 from decimal import Decimal
