@@ -26,12 +26,23 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
+from ordertide.functions.timeparse import parse_instant
 from ordertide.operators.orders import LANDING_ORDER, latest_orders, parse_order_docs
 from ordertide.operators.star import (
+    UNKNOWN_COUNTRY,
+    UNKNOWN_EMAIL,
     conform,
     dim_product as build_dim_product,
     dim_user as build_dim_user,
@@ -39,8 +50,6 @@ from ordertide.operators.star import (
     first_orders,
     lookup_users,
 )
-from ordertide.functions.timeparse import parse_instant
-from ordertide.operators.star import UNKNOWN_COUNTRY, UNKNOWN_EMAIL
 from ordertide.plans.batch import merge_dim_product, merge_dim_user, read_or_empty
 from ordertide.plans.sinks import (
     append_rows,
@@ -88,8 +97,9 @@ SKU_LINES = StructType([StructField("sku", StringType()), StructField("lines", L
 _VERSION_KEY = ["created_at", *LANDING_ORDER]
 
 
-def _key(prefix: str = "") -> "F.Column":
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in _VERSION_KEY])
+def _key() -> Column:
+    """A record's version key; structs compare field by field."""
+    return F.struct(*[F.col(c).alias(c) for c in _VERSION_KEY])
 
 
 @dataclass
