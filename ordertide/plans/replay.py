@@ -23,10 +23,13 @@ what the replay measures.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.scalars import with_one_row
+from ordertide.plans.batch import parse_cutoff, run_batch
 from ordertide.operators.orders import LANDING_ORDER, normalize_orders, parse_order_docs
 from ordertide.operators.star import conform, fact_order_uncast
 from ordertide.plans.sinks import append_rows, write_fact_partitions
@@ -84,3 +87,28 @@ def replay_daily_incremental(spark: SparkSession, docs: DataFrame, target: str)
         wh.run_state,
     )
     return fact
+
+
+def run_daily_incremental(
+    spark: SparkSession,
+    docs: DataFrame,
+    user_lookup: DataFrame,
+    product_lookup: DataFrame,
+    target: str,
+    first_day: str | dt.date,
+    last_day: str | dt.date,
+) -> list:
+    """Run the scheduled daily job itself: one incremental load per day.
+
+    Day ``d`` loads the records received before ``d + 1 day`` with cutoff
+    ``d``.  This is what a scheduler runs day by day; :func:`replay_fact`
+    computes the state it leaves in one job.
+    """
+    d, end = parse_cutoff(first_day), parse_cutoff(last_day)
+    results = []
+    while d <= end:
+        until = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        batch = docs.where(F.col("received_at") < F.lit(until))
+        results.append(run_batch(spark, batch, user_lookup, product_lookup, target, since=d))
+        d += dt.timedelta(days=1)
+    return results
