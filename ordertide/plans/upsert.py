@@ -190,9 +190,14 @@ def upsert_batch(
 
     batch_latest = latest_orders(parsed.where(F.col("reject_reason").isNull()))
     stored_versions = read_order_versions(spark, target)
+    # Only the stored versions of this batch's orders matter.  A semi join
+    # with the batch's keys lets adaptive execution broadcast them when the
+    # batch is small (its size is checked at run time), so the stored table
+    # is filtered where it is scanned instead of being shuffled whole.
+    relevant = stored_versions.join(batch_latest.select("order_id"), "order_id", "left_semi")
     candidates = batch_latest.join(
-        stored_versions.select("order_id", _key().alias("_stored_key"), F.col("order_date").alias("_old_date"),
-                               F.col("user_id").alias("_old_user")),
+        relevant.select("order_id", _key().alias("_stored_key"), F.col("order_date").alias("_old_date"),
+                        F.col("user_id").alias("_old_user")),
         "order_id",
         "left",
     )
