@@ -41,6 +41,7 @@ from ordertide.operators.star import (
 )
 from ordertide.plans.sinks import (
     append_rows,
+    drop_run_staging,
     clear_fact_dates,
     stage,
     write_fact_partitions,
@@ -337,6 +338,7 @@ def run_batch(
         wh.run_metrics,
     )
     done("metrics")
+    drop_run_staging(spark, wh.run_staging(result.run_id))
     return result
 
 
@@ -422,6 +424,7 @@ def reprocess_days(
     in_range = [d1 + dt.timedelta(days=i) for i in range((d2 - d1).days + 1)]
     empty = [d for d in in_range if d not in present]
     clear_fact_dates(spark, wh.fact_order, empty)
+    drop_run_staging(spark, wh.run_staging(run_id))
     return empty
 
 

@@ -130,3 +130,19 @@ def clear_fact_dates(spark: SparkSession, path: str, dates: Iterable[dt.date]) -
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a run table."""
     df.coalesce(1).write.mode("append").parquet(path)
+
+
+def drop_run_staging(spark: SparkSession, staging_root: str) -> None:
+    """Remove the staging folder a run created, once the run has succeeded.
+
+    Only ``staging/<run_id>`` of the finishing run is removed, through the
+    Hadoop file system of the path, so it works on any shared storage.
+    Sessions without a JVM gateway leave it in place.
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return
+    path = jvm.org.apache.hadoop.fs.Path(staging_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)

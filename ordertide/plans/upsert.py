@@ -53,6 +53,7 @@ from ordertide.operators.star import (
 from ordertide.plans.batch import merge_dim_product, merge_dim_user, read_or_empty
 from ordertide.plans.sinks import (
     append_rows,
+    drop_run_staging,
     clear_fact_dates,
     stage,
     write_fact_partitions,
@@ -167,6 +168,28 @@ def upsert_batch(
     *,
     exact_dimensions: bool = False,
     run_id: str | None = None,
+    drop_staging: bool = True,
+) -> UpsertResult:
+    """Apply one batch of landed records (see :func:`_apply_batch`); the run's
+    staging folder is removed once the batch is applied."""
+    result = _apply_batch(
+        spark, docs, user_lookup, product_lookup, target,
+        exact_dimensions=exact_dimensions, run_id=run_id or new_run_id(),
+    )
+    if drop_staging:
+        drop_run_staging(spark, Warehouse(target).run_staging(result.run_id))
+    return result
+
+
+def _apply_batch(
+    spark: SparkSession,
+    docs: DataFrame,
+    user_lookup: DataFrame,
+    product_lookup: DataFrame,
+    target: str,
+    *,
+    exact_dimensions: bool,
+    run_id: str,
 ) -> UpsertResult:
     """Apply one batch of landed records to the warehouse at ``target``.
 
@@ -177,7 +200,7 @@ def upsert_batch(
     """
     ensure_utc(spark)
     wh = Warehouse(target)
-    result = UpsertResult(run_id=run_id or new_run_id())
+    result = UpsertResult(run_id=run_id)
     rid = result.run_id
 
     parsed = stage(
@@ -363,8 +386,11 @@ def ingest_new_files(
     run_id = new_run_id()
     files = stage(ready.select("source_file"), Warehouse(target).staging(run_id, "files"))
     if files.limit(1).count() == 0:
+        drop_run_staging(spark, Warehouse(target).run_staging(run_id))
         return None
-    result = upsert_batch(spark, batch, user_lookup, product_lookup, target, run_id=run_id)
+    result = upsert_batch(
+        spark, batch, user_lookup, product_lookup, target, run_id=run_id, drop_staging=False
+    )
     append_rows(
         files.select(
             "source_file",
@@ -373,4 +399,5 @@ def ingest_new_files(
         ),
         Warehouse(target).processed_files,
     )
+    drop_run_staging(spark, Warehouse(target).run_staging(run_id))
     return result

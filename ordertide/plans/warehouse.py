@@ -75,6 +75,9 @@ class Warehouse:
     def staging(self, run_id: str, name: str) -> str:
         return self._p("staging", run_id, name)
 
+    def run_staging(self, run_id: str) -> str:
+        return self._p("staging", run_id)
+
 
 def new_run_id(now: dt.datetime | None = None) -> str:
     """A unique, sortable run id: UTC time plus a random suffix."""
