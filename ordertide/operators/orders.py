@@ -50,6 +50,8 @@ _ORDER_STRUCT = (
 )
 _ITEM_STRUCT = "struct<sku:variant,qty:variant,price:variant>"
 _WORK = WORK.simpleString()
+# Stated amounts stay whole until the warehouse cast, which reports what it loses.
+_AMOUNT = "decimal(38,6)"
 
 # Landing order of records: later landings win ties between versions.
 LANDING_ORDER = ("received_at", "source_file", "line_no", "doc_id")
@@ -88,7 +90,9 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
             "CASE WHEN _o.currency IS NULL THEN 'USD' "
             "ELSE try_variant_get(_o.currency, '$', 'string') END"
         ).alias("currency"),
-        F.expr(f"try_variant_get(_o.amount, '$', '{_WORK}')").alias("_amount_given"),
+        F.expr(f"try_variant_get(_o.amount, '$', '{_AMOUNT}')").alias("_amount_given"),
+        # Any numeric amount counts as given, also one too large for the type.
+        F.expr("try_variant_get(_o.amount, '$', 'double') IS NOT NULL").alias("_amount_stated"),
         F.expr(_present("_o.items")).alias("_items_present"),
         items_raw.alias("_items_v"),
         F.expr("try_variant_get(_o.items, '$', 'string')").alias("_items_text"),
@@ -119,7 +123,7 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
         | (e["price_given"] & e["price_num"].isNull()),
     )
     null_qty = F.exists("_it", lambda e: e["is_object"] & ~e["qty_absent"] & ~e["qty_given"])
-    needs_backfill = F.col("_amount_given").isNull()
+    needs_backfill = ~F.col("_amount_stated")
 
     empty_items = (
         ~F.col("_items_present")
@@ -162,7 +166,9 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
             ).cast(WORK)
         ).cast(WORK),
     )
-    amount = F.coalesce(F.col("_amount_given"), F.when(backfill > 0, backfill))
+    amount = F.when(F.col("_amount_stated"), F.col("_amount_given")).otherwise(
+        F.when(backfill > 0, backfill)
+    )
 
     # Filters on the reject reason must not re-run the parse (see evaluate_once).
     return evaluate_once(stage3.select(

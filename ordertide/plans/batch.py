@@ -108,10 +108,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read a Parquet table, or an empty frame of ``schema`` if it does not exist."""
     try:
         return spark.read.schema(schema).parquet(path).select(*column_names(schema))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path.
+
+    Only then is a table empty; after any other failure, going on would
+    overwrite stored history with what is left.
+    """
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def observed(obs: Observation, counts: list[str], **others) -> dict:
     """Metrics of a finished observation; an input with no partitions runs no
     task and reports nothing, which means zero counts."""
@@ -127,23 +138,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path).limit(0).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
 
 
 def read_high_water(spark: SparkSession, target: str) -> dt.date | None:
     """The latest stored high-water date, or None without usable state."""
     wh = Warehouse(target)
-    try:
-        rows = (
-            read_or_empty(spark, wh.run_state, RUN_STATE)
-            .where(F.col("last_processed_date").isNotNull())
-            .orderBy(F.col("last_run").desc(), F.col("run_id").desc())
-            .limit(1)
-            .collect()
-        )
-    except Exception:  # unreadable state means a full load
-        return None
+    rows = (
+        read_or_empty(spark, wh.run_state, RUN_STATE)
+        .where(F.col("last_processed_date").isNotNull())
+        .orderBy(F.col("last_run").desc(), F.col("run_id").desc())
+        .limit(1)
+        .collect()
+    )
     return rows[0]["last_processed_date"] if rows else None
 
 
@@ -196,18 +206,50 @@ def write_dimension(
     spark: SparkSession, batch: DataFrame, path: str, staging: str, merge: bool, schema: StructType
 ) -> Observation:
     """Write a dimension: replace it, or merge ``batch`` into the stored one by
-    key (staged first, since the stored path is read and overwritten)."""
+    key (staged first, since the stored path is read and overwritten).
+    An empty batch leaves a stored dimension as it is."""
     obs = Observation(f"dim-{schema.fields[0].name}")
+    stored = read_dimension(spark, path, schema)
+    if not merge and batch.isEmpty() and not stored.isEmpty():
+        merge = True
     if merge:
-        stored = read_or_empty(spark, path, schema)
         merger = merge_dim_user if schema is DIM_USER else merge_dim_product
         merged = stage(merger(stored, batch), staging, schema)
     else:
         merged = batch
-    write_table(merged.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    replace_dimension(merged.observe(obs, F.count(F.lit(1)).alias("rows")), path, schema)
     return obs
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to a table finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _next(path: str) -> str:
+    """Where a dimension's new rows are complete before they replace the old ones."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_next_{name}"
+
+
+def read_dimension(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored dimension, or its complete copy if the last write was cut short."""
+    if not _complete(spark, path) and _complete(spark, _next(path)):
+        path = _next(path)
+    return read_or_empty(spark, path, schema)
+
+
+def replace_dimension(rows: DataFrame, path: str, schema: StructType) -> None:
+    """Replace a dimension; at every moment one complete copy is stored.
+
+    ``rows`` may not read the copy itself, so merged rows are staged before.
+    """
+    spark = rows.sparkSession
+    write_table(rows, _next(path))
+    write_table(spark.read.schema(schema).parquet(_next(path)), path)
+
+
 def run_batch(
     spark: SparkSession,
     docs: DataFrame,

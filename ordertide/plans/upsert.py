@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -50,7 +51,14 @@ from ordertide.operators.star import (
     first_orders,
     lookup_users,
 )
-from ordertide.plans.batch import merge_dim_product, merge_dim_user, read_or_empty
+from ordertide.plans.batch import (
+    is_missing,
+    merge_dim_product,
+    merge_dim_user,
+    read_dimension,
+    read_or_empty,
+    replace_dimension,
+)
 from ordertide.plans.sinks import (
     append_rows,
     drop_run_staging,
@@ -58,7 +66,6 @@ from ordertide.plans.sinks import (
     stage,
     write_fact_partitions,
     write_quarantine,
-    write_table,
 )
 from ordertide.plans.warehouse import Warehouse, new_run_id
 from ordertide.schemas import (
@@ -93,8 +100,6 @@ PROCESSED_FILES = StructType(
     ]
 )
 
-SKU_LINES = StructType([StructField("sku", StringType()), StructField("lines", LongType())])
-
 _VERSION_KEY = ["created_at", *LANDING_ORDER]
 
 
@@ -122,7 +127,9 @@ def read_order_versions(spark: SparkSession, target: str) -> DataFrame:
             .parquet(wh.order_versions)
             .select(*column_names(ORDER_VERSIONS))
         )
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], ORDER_VERSIONS)
 
 
@@ -145,7 +152,9 @@ def _replace_quarantine(spark: SparkSession, parsed: DataFrame, wh: Warehouse, r
             .where(F.col("received_month").isin(months))
             .select(*column_names(REJECTED_ORDERS), "source_file", F.col("received_month").cast("string"))
         )
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         stored = None
     merged = rejects
     if stored is not None:
@@ -228,6 +237,8 @@ def _apply_batch(
         candidates.where(F.col("_stored_key").isNull() | (_key() > F.col("_stored_key"))),
         wh.staging(rid, "winners"),
     )
+    if not exact_dimensions:
+        _merge_dimensions(spark, wh, rid, batch_latest, user_lookup, product_lookup)
     result.winners = winners.count()
     if result.winners == 0:
         return result
@@ -242,24 +253,9 @@ def _apply_batch(
     # Fact: rewrite the affected dates from their stored rows without the
     # winners' orders, plus the winners' lines.
     stored_fact = read_fact_or_empty(spark, wh.fact_order).where(F.col("order_date").isin(affected))
-    removed = stored_fact.join(winners.select("order_id"), "order_id", "left_semi")
     kept = stored_fact.join(winners.select("order_id"), "order_id", "left_anti")
-    if exact_dimensions:
-        sku_delta = (
-            new_lines.select("sku", F.lit(1).alias("d"))
-            .unionByName(removed.select("sku", F.lit(-1).alias("d")))
-            .groupBy("sku")
-            .agg(F.sum("d").cast("bigint").alias("delta"))
-        )
-        sku_delta = stage(sku_delta, wh.staging(rid, "sku_delta"))
     rewritten = stage(kept.unionByName(new_lines), wh.staging(rid, "fact"), FACT_ORDER)
     present = {r[0] for r in rewritten.select("order_date").distinct().collect()}
-    write_fact_partitions(rewritten, wh.fact_order)
-    cleared = [d for d in affected if d not in present]
-    clear_fact_dates(spark, wh.fact_order, cleared)
-    result.dates_rewritten = affected
-    result.dates_cleared = cleared
-
     # Current versions: replace the winners' entries.
     new_versions = winners.select(
         "order_id", "user_id", *_VERSION_KEY, F.to_date("created_at").alias("order_date")
@@ -271,6 +267,18 @@ def _apply_batch(
         wh.staging(rid, "order_versions"),
         ORDER_VERSIONS,
     )
+    # A batch counts as applied once its versions are stored, so they come last:
+    # a run that stops before finds the same winners again and repeats the rest.
+    if exact_dimensions:
+        current = stored_versions.join(winners.select("order_id"), "order_id", "left_anti").unionByName(
+            new_versions
+        )
+        _exact_dimensions(spark, wh, rid, winners, new_lines, current, user_lookup, product_lookup)
+    write_fact_partitions(rewritten, wh.fact_order)
+    cleared = [d for d in affected if d not in present]
+    clear_fact_dates(spark, wh.fact_order, cleared)
+    result.dates_rewritten = affected
+    result.dates_cleared = cleared
     (
         versions.repartition("order_date")
         .write.mode("overwrite")
@@ -278,32 +286,38 @@ def _apply_batch(
         .partitionBy("order_date")
         .parquet(wh.order_versions)
     )
-
-    # Dimensions.
-    if exact_dimensions:
-        _exact_dimensions(spark, wh, rid, winners, user_lookup, product_lookup, sku_delta, target)
-    else:
-        batch_latest_staged = stage(batch_latest, wh.staging(rid, "latest"))
-        batch_fact = conform(fact_order_uncast(batch_latest_staged), FACT_ORDER)
-        stored_u = read_or_empty(spark, wh.dim_user, DIM_USER)
-        stored_p = read_or_empty(spark, wh.dim_product, DIM_PRODUCT)
-        merged_u = stage(
-            merge_dim_user(stored_u, build_dim_user(batch_latest_staged, user_lookup)),
-            wh.staging(rid, "dim_user"), DIM_USER,
-        )
-        merged_p = stage(
-            merge_dim_product(stored_p, build_dim_product(batch_fact, product_lookup)),
-            wh.staging(rid, "dim_product"), DIM_PRODUCT,
-        )
-        write_table(merged_u, wh.dim_user)
-        write_table(merged_p, wh.dim_product)
     return result
 
 
+def _merge_dimensions(
+    spark: SparkSession,
+    wh: Warehouse,
+    rid: str,
+    batch_latest: DataFrame,
+    user_lookup: DataFrame,
+    product_lookup: DataFrame,
+) -> None:
+    """Merge the dimensions of a batch's latest orders by key into the stored ones."""
+    latest = stage(batch_latest, wh.staging(rid, "latest"))
+    fact = conform(fact_order_uncast(latest), FACT_ORDER)
+    merged_u = merge_dim_user(
+        read_dimension(spark, wh.dim_user, DIM_USER), build_dim_user(latest, user_lookup)
+    )
+    merged_p = merge_dim_product(
+        read_dimension(spark, wh.dim_product, DIM_PRODUCT), build_dim_product(fact, product_lookup)
+    )
+    merged_u = stage(merged_u, wh.staging(rid, "dim_user"), DIM_USER)
+    merged_p = stage(merged_p, wh.staging(rid, "dim_product"), DIM_PRODUCT)
+    replace_dimension(merged_u, wh.dim_user, DIM_USER)
+    replace_dimension(merged_p, wh.dim_product, DIM_PRODUCT)
+
+
 def read_fact_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
         return read_fact(spark, path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], FACT_ORDER)
 
 
@@ -312,17 +326,20 @@ def _exact_dimensions(
     wh: Warehouse,
     rid: str,
     winners: DataFrame,
+    new_lines: DataFrame,
+    current: DataFrame,
     user_lookup: DataFrame,
     product_lookup: DataFrame,
-    sku_delta: DataFrame,
-    target: str,
 ) -> None:
-    """Keep the dimensions equal to a full build over the current versions."""
+    """Keep the dimensions equal to a full build over the ``current`` versions.
+
+    Runs before the fact is written, so that the skus of replaced lines are
+    still known.
+    """
     # Users whose set of current orders changed: recompute their first order.
     users = winners.select("user_id").unionByName(
         winners.where(F.col("_old_user").isNotNull()).select(F.col("_old_user").alias("user_id"))
     ).distinct()
-    current = read_order_versions(spark, target)
     firsts = first_orders(current.join(users, "user_id", "left_semi"))
     looked = firsts.join(lookup_users(user_lookup), "user_id", "left").select(
         "user_id",
@@ -331,32 +348,29 @@ def _exact_dimensions(
         F.coalesce(F.col("country"), F.lit(UNKNOWN_COUNTRY)).alias("country"),
         "first_order_date",
     )
-    stored_u = read_or_empty(spark, wh.dim_user, DIM_USER)
+    stored_u = read_dimension(spark, wh.dim_user, DIM_USER)
     new_u = stage(
         stored_u.join(users, "user_id", "left_anti").unionByName(conform(looked, DIM_USER)),
         wh.staging(rid, "dim_user"), DIM_USER,
     )
-    write_table(new_u, wh.dim_user)
-
-    # Skus: line counts per sku decide which skus the fact still holds.
-    sku_path = f"{wh.root.rstrip('/')}/state/sku_lines"
-    stored_counts = read_or_empty(spark, sku_path, SKU_LINES)
-    counts = stage(
-        stored_counts.join(sku_delta, "sku", "full_outer").select(
-            "sku", (F.coalesce("lines", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("lines")
-        ).where(F.col("lines") > 0),
-        wh.staging(rid, "sku_lines"), SKU_LINES,
+    replace_dimension(new_u, wh.dim_user, DIM_USER)
+
+    # Skus of old and new lines of these orders: they stay while any line has them.
+    fact = read_fact_or_empty(spark, wh.fact_order).select("order_id", "sku")
+    replaced = fact.join(winners.select("order_id"), "order_id", "left_semi")
+    changed = stage(
+        replaced.select("sku").unionByName(new_lines.select("sku")).distinct(), wh.staging(rid, "skus")
+    )
+    others = fact.join(winners.select("order_id"), "order_id", "left_anti")
+    live = (
+        others.select("sku").unionByName(new_lines.select("sku")).join(changed, "sku", "left_semi").distinct()
     )
-    write_table(counts, sku_path)
-    changed = sku_delta.select("sku")
-    stored_p = read_or_empty(spark, wh.dim_product, DIM_PRODUCT)
-    live = counts.join(changed, "sku", "left_semi").select("sku")
-    rebuilt = build_dim_product(live, product_lookup)
+    stored_p = read_dimension(spark, wh.dim_product, DIM_PRODUCT)
     new_p = stage(
-        stored_p.join(changed, "sku", "left_anti").unionByName(rebuilt),
+        stored_p.join(changed, "sku", "left_anti").unionByName(build_dim_product(live, product_lookup)),
         wh.staging(rid, "dim_product"), DIM_PRODUCT,
     )
-    write_table(new_p, wh.dim_product)
+    replace_dimension(new_p, wh.dim_product, DIM_PRODUCT)
 
 
 def processed_files(spark: SparkSession, target: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Batch loads into a warehouse folder: round trips, reruns and increments.
 
-All orders are the made-up eight-order sample or small made-up variants.
+All orders are the made-up tea shop sample or small made-up variants.
 """
 
 import datetime as dt
 
 import pytest
 
-from conftest import docs_frame, products_frame, users_frame
+from order_frames import docs_frame, products_frame, users_frame
 from golden import SAMPLE_ORDERS, SAMPLE_PRODUCTS, SAMPLE_USERS
 from ordertide.operators import star as S
 from ordertide.operators.orders import latest_orders, normalize_orders, parse_order_docs
@@ -34,22 +34,23 @@ def test_full_load_round_trip(spark, target):
     assert rows(read_fact(spark, wh.fact_order)) == rows(expected)
     assert read_fact(spark, wh.fact_order).columns == expected.columns
     assert spark.read.schema(DIM_USER).parquet(wh.dim_user).count() == 4
-    assert spark.read.schema(DIM_PRODUCT).parquet(wh.dim_product).count() == 6
+    assert spark.read.schema(DIM_PRODUCT).parquet(wh.dim_product).count() == 4
     quarantine = spark.read.schema(REJECTED_ORDERS).parquet(wh.quarantine).collect()
-    assert [(r["order_id"], r["reject_reason"]) for r in quarantine] == [("o_1007", "missing_created_at")]
-    assert result.high_water == dt.date(2025, 8, 22)
+    assert [(r["order_id"], r["reject_reason"]) for r in quarantine] == [("o_504", "missing_created_at")]
+    assert result.high_water == dt.date(2025, 3, 5)
     m = result.metrics
-    assert m["records_read"] == 8 and m["records_valid"] == 7 and m["rejected_missing_created_at"] == 1
-    assert m["duplicates_removed"] == 1 and m["orders_kept"] == 6
-    assert m["rows_fact_order"] == 8 and m["prices_defaulted"] == 1
+    assert m["records_read"] == 7 and m["records_valid"] == 6 and m["rejected_missing_created_at"] == 1
+    assert m["duplicates_removed"] == 1 and m["orders_kept"] == 5
+    assert m["rows_fact_order"] == 7 and m["prices_defaulted"] == 1
     assert m["records_read"] == m["records_valid"] + sum(v for k, v in m.items() if k.startswith("rejected_"))
     stored = {r["metric"]: r["value"] for r in B.read_run_metrics(spark, target, result.run_id).collect()}
     assert stored == m
     state = spark.read.schema(RUN_STATE).parquet(wh.run_state).collect()
-    assert [r["last_processed_date"] for r in state] == [dt.date(2025, 8, 22)]
-    day = scan_fact_day(spark, wh.fact_order, "2025-08-21")
+    assert [r["last_processed_date"] for r in state] == [dt.date(2025, 3, 5)]
+    day = scan_fact_day(spark, wh.fact_order, "2025-03-05")
     assert day.count() == 3 and day.columns == expected.columns
-    assert "order_date = 2025-08-21" in day._jdf.queryExecution().executedPlan().toString().replace("'", "") or True
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "order_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_rerun_and_restart_change_nothing(spark, target):
@@ -70,22 +71,22 @@ def test_rerun_and_restart_change_nothing(spark, target):
 def test_incremental_keeps_history_and_merges_dimensions(spark, target):
     docs, users, products = inputs(spark)
     B.full_load(spark, docs, users, products, target)
-    B.incremental_load(spark, docs, users, products, target, since="2025-08-22")
+    B.incremental_load(spark, docs, users, products, target, since="2025-03-05")
     wh = Warehouse(target)
-    assert read_fact(spark, wh.fact_order).count() == 8
+    assert read_fact(spark, wh.fact_order).count() == 7
     dims = {r["user_id"]: r["first_order_date"] for r in spark.read.schema(DIM_USER).parquet(wh.dim_user).collect()}
-    assert len(dims) == 4 and dims["u_1"] == dt.datetime(2025, 8, 20, 15, 23, 10)
-    assert spark.read.schema(DIM_PRODUCT).parquet(wh.dim_product).count() == 6
+    assert len(dims) == 4 and dims["u_31"] == dt.datetime(2025, 3, 3, 8)
+    assert spark.read.schema(DIM_PRODUCT).parquet(wh.dim_product).count() == 4
 
 
 def test_incremental_into_empty_target(spark, target):
     docs, users, products = inputs(spark)
-    result = B.incremental_load(spark, docs, users, products, target, since="2025-08-21")
+    result = B.incremental_load(spark, docs, users, products, target, since="2025-03-04")
     wh = Warehouse(target)
-    assert result.metrics["orders_kept"] == 4
-    assert read_fact(spark, wh.fact_order).count() == 6
+    assert result.metrics["orders_kept"] == 3
+    assert read_fact(spark, wh.fact_order).count() == 4
     dims = {r["user_id"]: r["first_order_date"] for r in spark.read.schema(DIM_USER).parquet(wh.dim_user).collect()}
-    assert dims["u_1"] == dt.datetime(2025, 8, 21, 10, 15)
+    assert dims["u_31"] == dt.datetime(2025, 3, 5, 12)
 
 
 def test_empty_batch_writes_nothing_and_keeps_the_mark(spark, target):
@@ -93,8 +94,8 @@ def test_empty_batch_writes_nothing_and_keeps_the_mark(spark, target):
     B.full_load(spark, docs, users, products, target)
     result = B.incremental_load(spark, docs, users, products, target, since="2030-01-01")
     assert result.high_water is None
-    assert B.read_high_water(spark, target) == dt.date(2025, 8, 22)
-    assert read_fact(spark, Warehouse(target).fact_order).count() == 8
+    assert B.read_high_water(spark, target) == dt.date(2025, 3, 5)
+    assert read_fact(spark, Warehouse(target).fact_order).count() == 7
 
 
 @pytest.mark.parametrize("bad", ["2025-08-21T10:00:00", "2025-02-30", "yesterday", dt.datetime(2025, 1, 1)])
@@ -109,10 +110,10 @@ def test_cutoff_is_validated_before_any_write(spark, target, bad):
 def test_resume_from_state(spark, target):
     docs, users, products = inputs(spark)
     first = B.resume_from_state(spark, docs, users, products, target)
-    assert first.metrics["orders_kept"] == 6
+    assert first.metrics["orders_kept"] == 5
     second = B.resume_from_state(spark, docs, users, products, target)
     assert second.metrics["orders_kept"] == 2
-    assert read_fact(spark, Warehouse(target).fact_order).count() == 8
+    assert read_fact(spark, Warehouse(target).fact_order).count() == 7
     with pytest.raises(ValueError):
         B.resume_from_state(spark, docs, users, products, target, since="2025-08-01")
 
@@ -120,23 +121,23 @@ def test_resume_from_state(spark, target):
 def test_reprocess_days_replaces_only_the_range(spark, target):
     docs, users, products = inputs(spark)
     B.full_load(spark, docs, users, products, target)
-    changed = [dict(o) for o in SAMPLE_ORDERS[:5]]
-    emptied = B.reprocess_days(spark, docs_frame(spark, changed), target, "2025-08-21", "2025-08-22")
-    assert emptied == [dt.date(2025, 8, 22)]
+    changed = [dict(o) for o in SAMPLE_ORDERS[:4]]
+    emptied = B.reprocess_days(spark, docs_frame(spark, changed), target, "2025-03-04", "2025-03-05")
+    assert emptied == [dt.date(2025, 3, 5)]
     fact = read_fact(spark, Warehouse(target).fact_order)
     per_day = {r["order_date"]: r["count"] for r in fact.groupBy("order_date").count().collect()}
-    assert per_day == {dt.date(2025, 8, 20): 2, dt.date(2025, 8, 21): 3}
+    assert per_day == {dt.date(2025, 3, 3): 3, dt.date(2025, 3, 4): 1}
 
 
 def test_export_and_profiles(spark, target):
     docs, users, products = inputs(spark)
     B.full_load(spark, docs, users, products, target)
     snap = B.export_fact_snapshot(spark, target)
-    assert snap.count() == 8
+    assert snap.count() == 7
     per_day = rows(rows_per_partition(spark, target))
     assert all(r[1] == r[2] for r in per_day) and len(per_day) == 3
     summary = {r["table_name"]: r for r in table_summary(spark, target).collect()}
-    assert summary["fact_order"]["rows"] == 8 and summary["fact_order"]["partitions"] == 3
+    assert summary["fact_order"]["rows"] == 7 and summary["fact_order"]["partitions"] == 3
     assert summary["rejected_orders"]["rows"] == 1
     assert all(summary[t]["files"] >= 1 and summary[t]["bytes"] >= 1 for t in summary)
 
@@ -156,7 +157,7 @@ def test_json_array_and_lines_sources(spark, tmp_path):
     lines_file.parent.mkdir()
     lines_file.write_text("\n".join(json.dumps(o) for o in SAMPLE_ORDERS))
     lines = read_orders_json_lines(spark, str(lines_file.parent))
-    assert lines.count() == 8
+    assert lines.count() == 7
     bad = tmp_path / "bad" / "orders.json"
     bad.parent.mkdir()
     bad.write_text(json.dumps(SAMPLE_ORDERS)[:-40])
@@ -173,7 +174,7 @@ def test_metric_names(spark, target):
         "duplicates_removed", "orders_kept", "prices_defaulted", "rows_dim_user", "rows_dim_product",
         "rows_fact_order",
     }
-    incr = B.incremental_load(spark, docs, users, products, target, since="2025-08-21")
+    incr = B.incremental_load(spark, docs, users, products, target, since="2025-03-04")
     m = incr.metrics
     assert m["records_cut"] == 3
     assert m["records_read"] == m["records_valid"] + m["records_cut"] + sum(
@@ -191,6 +192,6 @@ def test_empty_input_keeps_schemas_and_overwrites_nothing(spark, target):
     full, _, _ = inputs(spark)
     B.full_load(spark, full, users, products, target)
     B.full_load(spark, docs, users, products, target)
-    assert read_fact(spark, wh.fact_order).count() == 8
+    assert read_fact(spark, wh.fact_order).count() == 7
     assert spark.read.schema(DIM_USER).parquet(wh.dim_user).count() == 4
-    assert B.read_high_water(spark, target) == dt.date(2025, 8, 22)
+    assert B.read_high_water(spark, target) == dt.date(2025, 3, 5)

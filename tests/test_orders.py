@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import docs_frame
+from order_frames import docs_frame
 from ordertide.operators.orders import (
     latest_orders,
     normalize_orders,
@@ -178,3 +178,11 @@ def test_cutoff_keeps_orders_at_the_cutoff(spark):
     since = F.lit(dt.datetime(2025, 8, 21, tzinfo=dt.timezone.utc))
     got = [r["order_id"] for r in normalize_orders(parse_order_docs(docs_frame(spark, bodies)), since).collect()]
     assert got == ["o_1"]
+
+
+def test_a_stated_amount_is_never_rebuilt_however_large(spark):
+    # Made-up amounts at and beyond the warehouse's range.
+    bodies = [{"order_id": f"o_{k}", "user_id": "u_1", "amount": a, "created_at": "2025-01-01T00:00:00Z",
+               "items": [{"sku": "p_1", "qty": 1, "price": 5}]} for k, a in enumerate([1e19, 1e40, "n/a"])]
+    found = [r["amount"] for r in parse_order_docs(docs_frame(spark, bodies)).orderBy("doc_id").collect()]
+    assert found == [10**19, None, 5]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import docs_frame, products_frame, users_frame
+from order_frames import docs_frame, products_frame, users_frame
 from golden import SAMPLE_ORDERS, SAMPLE_PRODUCTS, SAMPLE_USERS
 from ordertide import jobs
 from ordertide.plans import batch as B
@@ -49,7 +49,7 @@ def test_lookup_scans_read_only_needed_columns(spark, sf):
 def test_day_scan_prunes_partitions(spark, target):
     docs = docs_frame(spark, SAMPLE_ORDERS)
     B.full_load(spark, docs, users_frame(spark, SAMPLE_USERS), products_frame(spark, SAMPLE_PRODUCTS), target)
-    df = scan_fact_day(spark, Warehouse(target).fact_order, "2025-08-21")
+    df = scan_fact_day(spark, Warehouse(target).fact_order, "2025-03-05")
     p = plan(df)
-    assert "PartitionFilters: [isnotnull(order_date" in p and "2025-08-21" in p
+    assert "PartitionFilters: [isnotnull(order_date" in p and "2025-03-05" in p
     assert df.count() == 3

@@ -7,7 +7,7 @@ day, and a restatement landing the same day.
 import datetime as dt
 import json
 
-from conftest import products_frame, users_frame
+from order_frames import products_frame, users_frame
 from golden import SAMPLE_PRODUCTS, SAMPLE_USERS
 from ordertide.plans.replay import replay_daily_incremental, run_daily_incremental
 from ordertide.plans.warehouse import Warehouse

@@ -59,12 +59,12 @@ def serve_samples(url, timeout):
 
 
 def test_http_source_splits_arrays_into_records(spark):
-    endpoints = spark.createDataFrame([("2025-08-20",), ("2025-08-21",), ("2025-08-22",)], "endpoint string")
+    endpoints = spark.createDataFrame([("2025-03-03",), ("2025-03-04",), ("2025-03-05",)], "endpoint string")
     docs = read_orders_http(endpoints, base_url="http://api.example.com/orders", transport=serve_samples,
                             parallelism=3)
     rows = docs.collect()
-    assert len(rows) == 7
-    assert {r["source_file"] for r in rows} == {f"http://api.example.com/orders/2025-08-2{i}" for i in range(3)}
+    assert len(rows) == 6
+    assert {r["source_file"] for r in rows} == {f"http://api.example.com/orders/2025-03-0{i}" for i in (3, 4, 5)}
     assert all(json.loads(r["body"])["order_id"].startswith("o_") for r in rows)
 
 

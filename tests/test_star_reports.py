@@ -1,11 +1,11 @@
-"""Star schema and reports on the made-up eight-order sample."""
+"""Star schema and reports on the made-up tea shop sample."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from conftest import docs_frame, products_frame, users_frame
+from order_frames import docs_frame, products_frame, users_frame
 from golden import SAMPLE_ORDERS, SAMPLE_PRODUCTS, SAMPLE_USERS
 from ordertide.operators import reports as R
 from ordertide.operators import star as S
@@ -23,69 +23,68 @@ def sample(spark):
 
 def test_star_schema_counts(sample):
     latest, fact, dim_user, dim_product = sample
-    assert latest.count() == 6
-    assert fact.count() == 8
-    assert sum(r["line_total"] for r in fact.collect()) == Decimal("605.49")
-    o6 = fact.where("order_id = 'o_1006'").first()
+    assert latest.count() == 5
+    assert fact.count() == 7
+    assert sum(r["line_total"] for r in fact.collect()) == Decimal("93.50")
+    o6 = fact.where("order_id = 'o_505'").first()
     assert (o6["price"], o6["line_total"], o6["amount"]) == (Decimal("0.00"), Decimal("0.00"), None)
     firsts = {r["user_id"]: r["first_order_date"] for r in dim_user.collect()}
     assert firsts == {
-        "u_1": dt.datetime(2025, 8, 20, 15, 23, 10),
-        "u_2": dt.datetime(2025, 8, 20, 16, 45, 30),
-        "u_3": dt.datetime(2025, 8, 21, 14, 30, 20),
-        "u_4": dt.datetime(2025, 8, 22, 11, 20, 15),
+        "u_31": dt.datetime(2025, 3, 3, 8),
+        "u_32": dt.datetime(2025, 3, 3, 19, 30),
+        "u_33": dt.datetime(2025, 3, 4, 6, 10),
+        "u_34": dt.datetime(2025, 3, 5, 21, 45),
     }
     prices = {r["sku"]: r["price"] for r in dim_product.collect()}
-    assert len(prices) == 6 and prices["p_6"] == Decimal("25.00")
+    assert len(prices) == 4 and prices["p_13"] == Decimal("3.20")
 
 
 def test_daily_sales(sample):
     _, fact, _, _ = sample
     rows = [tuple(r) for r in R.daily_sales(fact).collect()]
     assert [r[:4] for r in rows] == [
-        (dt.date(2025, 8, 22), 2, 3, Decimal("150.00")),
-        (dt.date(2025, 8, 21), 2, 3, Decimal("245.50")),
-        (dt.date(2025, 8, 20), 2, 2, Decimal("209.99")),
+        (dt.date(2025, 3, 5), 2, 3, Decimal("44.00")),
+        (dt.date(2025, 3, 4), 1, 1, Decimal("9.00")),
+        (dt.date(2025, 3, 3), 2, 3, Decimal("40.50")),
     ]
-    assert [round(r[4], 3) for r in rows] == [150.0, 148.5, 107.745]
+    assert [round(r[4], 3) for r in rows] == [44.0, 9.0, 24.0]
 
 
 def test_country_sales_and_share(sample):
     _, fact, dim_user, _ = sample
     rows = {r["country"]: r for r in R.country_sales(dim_user, fact).collect()}
-    assert (rows["US"]["total_users"], rows["US"]["total_orders"], rows["US"]["total_revenue"]) == (
-        2, 3, Decimal("320.00"))
-    assert round(rows["US"]["avg_order_value"], 4) == 175.1667
-    assert round(rows["CA"]["avg_order_value"], 4) == 129.9967
-    assert rows["MX"]["total_revenue"] == Decimal("45.50")
+    assert (rows["DE"]["total_users"], rows["DE"]["total_orders"], rows["DE"]["total_revenue"]) == (
+        2, 3, Decimal("40.50"))
+    assert rows["DE"]["avg_order_value"] == 24.0
+    assert rows["NZ"]["avg_order_value"] == 44.0
+    assert rows["FR"]["total_revenue"] == Decimal("9.00")
     share = {r["country"]: r["share_pct"] for r in R.country_user_share(R.country_sales(dim_user, fact)).collect()}
-    assert share == {"US": 50.0, "CA": 25.0, "MX": 25.0}
+    assert share == {"DE": 50.0, "FR": 25.0, "NZ": 25.0}
 
 
 def test_product_reports(sample):
     _, fact, _, dim_product = sample
     by_cat = [(r["sku"], r["total_quantity_sold"], r["total_revenue"])
               for r in R.product_sales_by_category(fact, dim_product).collect()]
-    assert [s for s, _, _ in by_cat] == ["p_2", "p_6", "p_1", "p_3", "p_5", "p_4"]
+    assert [s for s, _, _ in by_cat] == ["p_13", "p_10", "p_12", "p_11"]
     top = [(r["rank"], r["sku"], r["total_quantity_sold"], r["total_revenue"])
            for r in R.top_products(fact, dim_product, 10).collect()]
     assert top == [
-        (1, "p_1", 3, Decimal("180.00")), (2, "p_2", 2, Decimal("179.98")),
-        (3, "p_3", 2, Decimal("140.00")), (4, "p_5", 1, Decimal("60.01")),
-        (5, "p_4", 1, Decimal("45.50")), (6, "p_6", 3, Decimal("0.00")),
+        (1, "p_10", 7, Decimal("56.00")), (2, "p_12", 2, Decimal("24.00")),
+        (3, "p_11", 3, Decimal("13.50")), (4, "p_13", 5, Decimal("0.00")),
     ]
     skus = [r["sku"] for r in R.top_skus_by_units(fact).collect()]
-    assert skus == ["p_1", "p_6", "p_2", "p_3", "p_4", "p_5"]
+    assert skus == ["p_10", "p_13", "p_11", "p_12"]
 
 
 def test_histograms(sample):
     _, fact, _, _ = sample
     units = {r["bin"]: r["orders"] for r in R.units_per_order_histogram(fact).collect()}
     assert len(units) == 20
-    assert {b: n for b, n in units.items() if n} == {0: 2, 10: 2, 19: 2}
+    assert {b: n for b, n in units.items() if n} == {0: 1, 5: 1, 15: 1, 19: 2}
     values = {r["bin"]: r["orders"] for r in R.order_value_histogram(fact).collect()}
-    assert {b: n for b, n in values.items() if n} == {0: 1, 5: 1, 10: 1, 13: 1, 19: 1}
-    assert [tuple(r) for r in R.orders_by_month(fact).collect()] == [("2025-08", 6)]
+    assert {b: n for b, n in values.items() if n} == {0: 1, 1: 1, 12: 1, 19: 1}
+    assert [tuple(r) for r in R.orders_by_month(fact).collect()] == [("2025-03", 5)]
 
 
 def test_histogram_constant_values(spark):
@@ -100,8 +99,8 @@ def test_histogram_constant_values(spark):
 def test_fact_preview_newest_first(sample):
     _, fact, _, _ = sample
     rows = R.fact_preview(fact, 3).collect()
-    assert [r["order_id"] for r in rows] == ["o_1006", "o_1005", "o_1005"]
-    assert [r["sku"] for r in rows[1:]] == ["p_2", "p_5"]
+    assert [r["order_id"] for r in rows] == ["o_506", "o_506", "o_505"]
+    assert [r["sku"] for r in rows[:2]] == ["p_10", "p_12"]
 
 
 def test_dim_user_defaults_and_repeats(spark):
