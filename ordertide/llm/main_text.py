@@ -9,8 +9,8 @@ importance:
 * content: the entropy of its texts over the host's pages.  A notice that is
   the same on every page has next to none; an article has nearly all there is.
 
-Branches with low importance are cut from every page, and the rest is the main
-text.  Nodes inside an ``article`` or ``main`` element keep low-entropy text:
+Nodes with low importance are cut from every page, a branch when all its nodes
+are, and the rest is the main text.  Nodes inside an ``article`` or ``main`` element keep low-entropy text:
 copies of an article don't make it a notice.
 """
 
@@ -199,8 +199,8 @@ def extract_main_text(
     def main_text(html: pd.Series, nodes: pd.Series) -> pd.Series:
         texts = []
         for page, low in zip(html, nodes, strict=True):
-            low = () if low is None else tuple(low)
-            found = [b for b in page_blocks(page) if b[3] or not any(f"{b[0]}/".startswith(f"{x}/") for x in low)]
+            low = () if low is None else set(low)
+            found = [b for b in page_blocks(page) if b[3] or b[0] not in low]
             inside = [b for b in found if b[3]]
             texts.append("\n".join(b[1] for b in inside or found))
         return pd.Series(texts, dtype=object)

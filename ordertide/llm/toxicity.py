@@ -33,7 +33,7 @@ TOXIC_WORDS = 2000
 EVIDENCE = 20.0
 """Log-likelihood ratio from which a word counts as typical of toxic text."""
 OVER = 2.0
-"""How many times its share of all words toxic text must have of such a word."""
+"""How many times likelier such a word must be in toxic than in ordinary text."""
 LEVEL = 6
 
 
@@ -138,7 +138,7 @@ def train(
             + F.when(o > 0, o * F.log(o / (both * (1 - share)))).otherwise(0.0)
         )
         typical = (
-            words.where((t > 0) & (t > OVER * share * both))
+            words.where((t > 0) & (t * (1 - share) > OVER * o * share))
             .withColumn("ratio", ratio)
             .where(F.col("ratio") >= EVIDENCE)
             .orderBy(F.desc("ratio"), "word")
