@@ -23,8 +23,8 @@ LEAST_WORDS = 50
 """Words from which the character classes count."""
 LEAST_WORDS_FOR_WORDS = 150
 """Words from which the common words count."""
-MOST_CLASS_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.62
+MOST_CLASS_DISTANCE = 0.27
+MOST_WORD_DISTANCE = 0.44
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
