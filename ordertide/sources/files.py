@@ -7,7 +7,7 @@ operator sees one shape, whatever the feed format.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,18 +45,22 @@ def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_table(spark, path, ORDER_DOCS))
 
 
-def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_lookup_csv(
+    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True
+) -> DataFrame:
     """Read a lookup CSV with a header, every column as text, by column name.
 
     Spark would apply a given schema by position, so the file is read as text
     with its own header and the declared columns are then selected by name.
-    Doubled quotes inside quoted fields are unescaped.
+    Doubled quotes inside quoted fields are unescaped.  Quoted fields may hold
+    line ends; where none does, ``multi_line=False`` lets several tasks share
+    a large file.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -72,20 +76,28 @@ def read_orders_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``source_file`` is the file, ``line_no`` the 0-based line, ``received_at``
     the file's modification time, and ``doc_id`` a stable hash of file and
-    line.  Files are split across tasks like any text input.
+    line.  Files are split across tasks like any text input: lines are
+    numbered within their block of the file, and only the blocks' line counts
+    are added up per file.
     """
     lines = spark.read.text(path).select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        # Rises by one from line to line of a block, which one task reads.
+        F.monotonically_increasing_id().alias("_at"),
+    )
+    blocks = lines.groupBy("source_file", "_block").agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "source_file", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
+    numbered = lines.join(starts, ["source_file", "_block"]).withColumn(
+        "line_no", (F.col("_at") + F.col("_shift")).cast("int")
     )
-    # Text splits do not expose line numbers; rank lines by their byte order
-    # within each file instead.
-    from pyspark.sql import Window
-
-    with_pos = lines.withColumn("_mid", F.monotonically_increasing_id())
-    w = Window.partitionBy("source_file").orderBy("_mid")
-    numbered = with_pos.withColumn("line_no", (F.row_number().over(w) - 1).cast("int"))
     return numbered.select(
         F.xxhash64("source_file", "line_no").alias("doc_id"),
         "source_file",

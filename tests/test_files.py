@@ -1,9 +1,11 @@
 """File and database source helpers on made-up inputs."""
 
+from pyspark.sql import functions as F
+
 from ordertide.operators.star import lookup_users
 from ordertide.schemas import USER_LOOKUP
-from ordertide.sources.files import read_lookup_csv
-from ordertide.sources.jdbc import key_range_predicates
+from ordertide.sources.files import read_lookup_csv, read_orders_json_lines
+from ordertide.sources.jdbc import key_range_predicates, read_lookup_jdbc
 
 
 def test_lookup_csv_by_header_name(spark, tmp_path):
@@ -30,9 +32,35 @@ def test_key_ranges_are_disjoint_and_cover_everything(spark):
     keys = ["u_1", "u_10", "u_2", "o'hara", None, "u_9", "", "u_1"]
     df = spark.createDataFrame([(k,) for k in keys], "user_id string")
     df.createOrReplaceTempView("key_ranges_test")
-    preds = key_range_predicates("user_id", ["u_10", "o'hara", "u_2"])
+    preds = key_range_predicates("user_id", ["o'hara", "u_10", "u_2"])
     hits = []
     for p in preds:
         hits += [r[0] for r in spark.sql(f"SELECT user_id FROM key_ranges_test WHERE {p.replace(chr(34), '`')}").collect()]
     assert sorted(hits, key=repr) == sorted(keys, key=repr)
     assert key_range_predicates("k", []) == ['"k" IS NOT NULL', '"k" IS NULL']
+
+
+def test_database_ranges_are_even_for_a_sorted_table(spark):
+    # A made-up lookup, in key order, in a database inside this process.
+    url, props = "jdbc:derby:memory:sorted_lookup;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    keys = sorted(f"u_{k}" for k in range(100))
+    rows = spark.createDataFrame([(k, "a@example.com", "2024-01-01", "US") for k in keys], USER_LOOKUP)
+    rows.coalesce(1).write.jdbc(url, "SORTED_USERS", properties={**props, "createTableColumnTypes": "user_id VARCHAR(64)"})
+    found = read_lookup_jdbc(spark, url, "SORTED_USERS", "user_id", USER_LOOKUP, rows_per_range=30, properties=props)
+    parts = found.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sorted(r["count"] for r in parts) == [10, 30, 30, 30]
+    assert sorted(r.user_id for r in found.collect()) == keys
+
+
+def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
+    # Made-up lines that hold their own number, some of them long.
+    for name, n in (("a", 500), ("b", 3)):
+        (tmp_path / f"{name}.jsonl").write_text("".join(f'{{"k": {k}}}{" " * (k % 90)}\n' for k in range(n)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        found = read_orders_json_lines(spark, str(tmp_path))
+        rows = found.select("line_no", F.get_json_object("body", "$.k").cast("int").alias("k")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 503 and all(r.line_no == r.k for r in rows)
