@@ -33,20 +33,18 @@ def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
     docs.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/run_id={run_id}")
 
 
-def write_quarantine(rejects: DataFrame, path: str, spread: int = 16) -> None:
+def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Replace the quarantine of the landing months present in ``rejects``.
 
-    Rejects are stored by landing month (``received_month=yyyy-MM``).  Each
-    month is hashed over ``spread`` tasks by ``doc_id``, so a feed that
-    suddenly sends mostly bad records does not land in one task, while a
-    month still gets at most ``spread`` files (a range partitioning would
-    re-run the whole parse just to sample its keys).
+    Rejects are stored by landing month (``received_month=yyyy-MM``).  They
+    are rebalanced by month: adaptive execution splits a month by its size, so
+    a feed that suddenly sends mostly bad records does not land in one task,
+    and a small month is one file.
     """
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(spread))
     (
         rejects.select(*column_names(REJECTED_ORDERS), "source_file")
         .withColumn("received_month", F.date_format("received_at", "yyyy-MM"))
-        .repartition("received_month", bucket)
+        .hint("rebalance", "received_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("received_month")
