@@ -25,7 +25,7 @@ def to_cents(c: Column, dtype: DecimalType = MONEY) -> Column:
 
     Spark rounds decimals HALF_UP, which is half away from zero.
     """
-    return F.round(c.try_cast(WORK), 2).try_cast(dtype)
+    return F.round(c.try_cast("decimal(38,6)"), 2).try_cast(dtype)
 
 
 def plain_decimal_to_cents(

@@ -146,25 +146,26 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
         "_it",
         lambda e: F.struct(
             e["sku"].alias("sku"),
+            # Wider than the warehouse type, whose cast reports what it loses.
             F.when(e["qty_absent"], F.lit(0))
-            .otherwise(e["qty_num"].try_cast("int"))
+            .otherwise(e["qty_num"].try_cast("bigint"))
             .alias("qty"),
             F.coalesce(e["price_num"], F.lit(0).cast(WORK)).alias("price"),
             (~e["price_given"]).alias("price_defaulted"),
         ),
     )
     # Amount: trusted when given (even 0 or negative); else the sum of
-    # qty x price over all items, and NULL unless that sum is positive.
+    # qty x price over all items, and NULL unless that sum is positive and fits.
     backfill = F.aggregate(
         "_it",
-        F.lit(0).cast(WORK),
-        lambda acc, e: (
-            acc
-            + (
-                F.when(e["qty_absent"], F.lit(0)).otherwise(e["qty_num"]).cast(WORK)
-                * F.coalesce(e["price_num"], F.lit(0).cast(WORK))
-            ).cast(WORK)
-        ).cast(WORK),
+        F.lit(0).cast(_AMOUNT),
+        lambda acc, e: F.try_add(
+            acc,
+            F.try_multiply(
+                F.when(e["qty_absent"], F.lit(0).cast(WORK)).otherwise(e["qty_num"]),
+                F.coalesce(e["price_num"], F.lit(0).cast(WORK)),
+            ),
+        ).try_cast(_AMOUNT),
     )
     amount = F.when(F.col("_amount_stated"), F.col("_amount_given")).otherwise(
         F.when(backfill > 0, backfill)

@@ -62,7 +62,7 @@ def fact_order_uncast(
         F.col("item.sku").alias("sku"),
         qty.alias("qty"),
         to_cents(price, WIDE_MONEY).alias("price"),
-        to_cents(qty * price, WIDE_MONEY).alias("line_total"),
+        to_cents(F.try_multiply(qty, price), WIDE_MONEY).alias("line_total"),
         to_cents(F.col("amount"), WIDE_MONEY).alias("amount"),
         "currency",
         F.to_date("created_at").alias("order_date"),

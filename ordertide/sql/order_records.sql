@@ -67,7 +67,7 @@ valid AS (
            coalesce(amount_given, CASE WHEN backfill > 0 THEN backfill END) AS amount,
            list_transform(it, lambda e: {
                'sku': e.sku,
-               'qty': CASE WHEN e.qty_absent THEN 0 ELSE CAST(e.qty_num AS INTEGER) END,
+               'qty': CASE WHEN e.qty_absent THEN 0 ELSE CAST(e.qty_num AS BIGINT) END,
                'price': coalesce(e.price_num, 0),
                'price_defaulted': NOT e.price_given
            }) AS items
@@ -86,7 +86,7 @@ lines AS (
     FROM latest
 ),
 fact AS (
-    SELECT order_id, user_id, item.sku AS sku, item.qty AS qty,
+    SELECT order_id, user_id, item.sku AS sku, TRY_CAST(item.qty AS INTEGER) AS qty,
            TRY_CAST(round(item.price, 2) AS DECIMAL(12, 2)) AS price,
            TRY_CAST(round(item.qty * item.price, 2) AS DECIMAL(12, 2)) AS line_total,
            TRY_CAST(round(amount, 2) AS DECIMAL(12, 2)) AS amount,

@@ -15,7 +15,9 @@ from ordertide.operators.orders import (
     parse_order_docs,
     rejected_orders,
 )
-from ordertide.operators.star import fact_order
+from ordertide.operators.quality import conform_report
+from ordertide.operators.star import fact_order, fact_order_uncast
+from ordertide.schemas import FACT_ORDER
 
 
 DEFAULT_ITEMS = object()
@@ -186,3 +188,17 @@ def test_a_stated_amount_is_never_rebuilt_however_large(spark):
                "items": [{"sku": "p_1", "qty": 1, "price": 5}]} for k, a in enumerate([1e19, 1e40, "n/a"])]
     found = [r["amount"] for r in parse_order_docs(docs_frame(spark, bodies)).orderBy("doc_id").collect()]
     assert found == [10**19, None, 5]
+
+
+def test_values_too_large_for_the_warehouse_are_counted(spark):
+    # Made-up orders: a quantity above the int range, and amounts above the stored type.
+    bodies = [
+        order(oid="o_1", items=[{"sku": "p_1", "qty": 3_000_000_000, "price": 1.0}]),
+        order(oid="o_2", amount=1e19),
+        order(oid="o_3", amount=None, items=[{"sku": "p_1", "qty": 10**17, "price": 10**17}]),
+    ]
+    latest = latest_orders(normalize_orders(parse_order_docs(docs_frame(spark, bodies))))
+    lost = {r.column_name: r.nulls_from_cast
+            for r in conform_report("fact_order", fact_order_uncast(latest), FACT_ORDER).collect()}
+    assert lost["qty"] == 2 and lost["amount"] == 1
+    assert {r.order_id: r.qty for r in fact_order(latest).collect()} == {"o_1": None, "o_2": 1, "o_3": None}
