@@ -7,15 +7,16 @@ different bytes seen there (method C), down to equal chances for all bytes.
 The statistics are frozen after training.  A text goes to the language that
 codes it in the fewest bits.
 
-With frozen statistics the code length of a byte depends only on the longest
-known context before it.  So the trees of all languages become one table of
-code lengths, and scoring a text is two lookups per byte.
+Every language keeps only the contexts that it has, as sorted keys with their
+code lengths, so its statistics don't depend on how many other languages there
+are.  Texts are scored together: each different run of four bytes is looked up
+once per language.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,121 +28,117 @@ ORDER = 3
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 500
 """Documents per language that the statistics are learned from."""
-TABLE_BYTES = 48 << 20
-"""Size of the table of code lengths; the rarest contexts are left out beyond it."""
 BLOCK = 1 << 16
+TOGETHER = 1 << 21
+"""Bytes of text that are looked up at once."""
 
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def _grams(text: str) -> np.ndarray:
-    """Each byte with the three before it, as one integer; zeros stand before the text."""
-    data = np.frombuffer(b"\0\0\0" + text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
+def _grams(data: bytes) -> np.ndarray:
+    """Each byte from the fourth on with the three before it, as one integer."""
+    data = np.frombuffer(data, np.uint8).astype(np.uint32)
     return data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
 
 
+def _blocks(text: str):
+    """The grams of a text, block by block; zeros stand before the text."""
+    raw = b"\0" * ORDER + text.encode("utf-8", "surrogatepass")
+    for at in range(0, len(raw) - ORDER, BLOCK):
+        yield _grams(raw[at : at + BLOCK + ORDER])
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``keys``, and the places of those."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return known, at[known]
+
+
+class Tree:
+    """Code lengths of one language.
+
+    Per order there are the sorted contexts with the bits of their escapes, and
+    the sorted contexts with a byte that follows them and its bits.
+    """
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
+        self.orders = []
+        for order in range(ORDER + 1):
+            keys, where = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            seen = np.bincount(where, n)
+            contexts, where, different = np.unique(keys >> 8, return_inverse=True, return_counts=True)
+            total = np.bincount(where, seen) + different
+            self.orders.append((
+                keys.astype(np.uint32), -np.log2(seen / total[where]).astype(np.float32),
+                contexts.astype(np.uint32), -np.log2(different / total).astype(np.float32),
+            ))
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """The code length of the last byte of each gram."""
+        found, left = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        for order in range(ORDER, -1, -1):
+            keys, bits, contexts, escapes = self.orders[order]
+            wanted = grams[left] & np.uint32((1 << 8 * (order + 1)) - 1)
+            known, at = _find(keys, wanted)
+            found[left[known]] += bits[at]
+            left, wanted = left[~known], wanted[~known] >> np.uint32(8)
+            known, at = _find(contexts, wanted)
+            found[left[known]] += escapes[at]
+        found[left] += 8
+        return found
+
+
 @dataclass
 class Model:
-    """Frozen code lengths: ``bits[state, symbol]`` has one column per language."""
+    """The languages and their trees; both are empty if there was nothing to learn from."""
 
     languages: list[str]
-    symbol: np.ndarray
-    contexts: np.ndarray
-    bits: np.ndarray
-
-    def __post_init__(self):
-        self._states = None
-
-    def __getstate__(self):
-        return self.__dict__ | {"_states": None}
-
-    @property
-    def states(self) -> np.ndarray:
-        """The longest known context for every three symbols."""
-        if self._states is None:
-            n = int(self.symbol.max()) + 1
-            states = np.zeros((n, n, n), np.int32)
-            for order in range(1, ORDER + 1):
-                for state in np.flatnonzero(self.contexts[:, 0] == order):
-                    states[(..., *self.contexts[state, 4 - order :])] = state
-            self._states = states.reshape(-1)
-        return self._states
-
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that each language needs for the text."""
-        raw = text.encode("utf-8", "surrogatepass")
-        n, total = int(self.symbol.max()) + 1, np.zeros(len(self.languages))
-        states, bits = self.states, self.bits.reshape(-1, len(self.languages))
-        for at in range(0, len(raw), BLOCK):
-            before = raw[max(0, at - ORDER) : at].rjust(ORDER, b"\0")
-            s = self.symbol[np.frombuffer(before + raw[at : at + BLOCK], np.uint8)]
-            state = states[(s[:-3] * n + s[1:-2]) * n + s[2:-1]]
-            total += bits[state * n + s[3:]].sum(axis=0, dtype=np.float64)
+    trees: list[Tree]
+
+    def code_lengths(self, texts: Sequence[str]) -> np.ndarray:
+        """Bits that each language (column) needs for each text (row)."""
+        total = np.zeros((len(texts), len(self.languages)))
+        owners, blocks, size = [], [], 0
+
+        def add():
+            grams, where = np.unique(np.concatenate(blocks), return_inverse=True)
+            bits, at = np.column_stack([tree.bits(grams) for tree in self.trees]), 0
+            for owner, block in zip(owners, blocks, strict=True):
+                total[owner] += bits[where[at : at + len(block)]].sum(axis=0, dtype=np.float64)
+                at += len(block)
+
+        for owner, text in enumerate(texts if self.languages else ()):
+            for block in _blocks(text):
+                owners.append(owner)
+                blocks.append(block)
+                size += len(block)
+                if size >= TOGETHER:
+                    add()
+                    owners, blocks, size = [], [], 0
+        if blocks:
+            add()
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the likelihood."""
-        if not text or not _LETTER.search(text):
-            return UNKNOWN, 0.0
-        lengths = self.code_lengths(text)
-        best = int(lengths.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
+    def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
+        """For each text the likeliest language and its share of the likelihood."""
+        found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
+        if not self.languages:
+            return found
+        written = [k for k, text in enumerate(texts) if text and _LETTER.search(text)]
+        for k, lengths in zip(written, self.code_lengths([texts[k] for k in written]), strict=True):
+            best = int(lengths.argmin())
+            share = 1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum()
+            found[k] = self.languages[best], float(share)
+        return found
 
 
 def build_model(counts: pd.DataFrame) -> Model:
     """The model of ``counts(lang, gram, n)``, with grams as of :func:`_grams`."""
-    languages = sorted(counts["lang"].unique())
-    gram = counts["gram"].to_numpy(np.int64)
-    seen = np.unique(gram & 0xFF)
-    symbol = np.zeros(256, np.int64)  # 0: a byte that no language has
-    symbol[seen] = np.arange(1, len(seen) + 1)
-    width = len(seen) + 1
-    parts = [symbol[gram >> shift & 0xFF] for shift in (24, 16, 8, 0)]
-    n, lang = counts["n"].to_numpy(np.float64), counts["lang"].to_numpy()
-
-    # Union of the contexts, most frequent first within each order.
-    most = TABLE_BYTES // (4 * width * len(languages))
-    contexts, place = [(0, 0, 0, 0)], {}
-    for order in range(1, ORDER + 1):
-        total = defaultdict(float)
-        code = np.zeros(len(gram), np.int64)
-        for part in parts[3 - order : 3]:
-            code = code * width + part
-        keys, where = np.unique(code, return_inverse=True)
-        for key, count in zip(keys.tolist(), np.bincount(where, n).tolist(), strict=True):
-            total[key] = count
-        for key in sorted(total, key=total.get, reverse=True)[: max(0, most - len(contexts))]:
-            place[order, key] = len(contexts)
-            tail = [key // width**k % width for k in range(order - 1, -1, -1)]
-            contexts.append((order, *[0] * (3 - order), *tail))
-
-    bits = np.empty((len(contexts), width, len(languages)), np.float32)
-    parent = np.array(
-        [0] + [place.get((o - 1, k % width ** (o - 1)), 0) for o, k in place], np.int64
+    own = {name: rows for name, rows in counts.groupby("lang")}
+    return Model(
+        list(own), [Tree(r["gram"].to_numpy(np.int64), r["n"].to_numpy(np.float64)) for r in own.values()]
     )
-    first = np.searchsorted([c[0] for c in contexts], range(ORDER + 2))
-    for column, name in enumerate(languages):
-        own = lang == name
-        chance = np.full((len(contexts), width), 1 / 256)
-        for order in range(ORDER + 1):
-            code = np.zeros(int(own.sum()), np.int64)
-            for part in parts[3 - order : 3]:
-                code = code * width + part[own]
-            keys, where = np.unique(code, return_inverse=True)
-            state = np.array([place.get((order, k), -1) if order else 0 for k in keys.tolist()])[where]
-            table = np.zeros((first[order + 1] - first[order], width))
-            known = state >= 0
-            np.add.at(table, (state[known] - first[order], parts[3][own][known]), n[own][known])
-            shorter = (
-                chance[parent[first[order] : first[order + 1]]] if order else np.full((1, width), 1 / 256)
-            )
-            different, total = (table > 0).sum(1, keepdims=True), table.sum(1, keepdims=True)
-            escape = np.where(total > 0, different / np.maximum(total + different, 1), 1.0)
-            chance[first[order] : first[order + 1]] = np.where(
-                table > 0, table / np.maximum(total + different, 1), escape * shorter
-            )
-        bits[:, :, column] = -np.log2(chance)
-    return Model(languages, symbol, np.array(contexts), bits)
 
 
 def train(
@@ -166,7 +163,8 @@ def train(
     def count(frames):
         for frame in frames:
             for name, texts in frame.groupby("lang")["text"]:
-                grams, n = np.unique(np.concatenate([_grams(t) for t in texts]), return_counts=True)
+                blocks = [np.empty(0, np.uint32), *(b for t in texts for b in _blocks(t))]
+                grams, n = np.unique(np.concatenate(blocks), return_counts=True)
                 yield pd.DataFrame({"lang": name, "gram": grams.astype(np.int64), "n": n})
 
     # The sample holds a bounded number of ids per language.
@@ -177,20 +175,19 @@ def train(
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    if counts.empty:
-        counts = pd.DataFrame({"lang": [UNKNOWN], "gram": [0], "n": [1]})
     return build_model(counts.sort_values(["lang", "gram"]))
 
 
 def language_of(documents: DataFrame, model: Model, text_col: str = "text") -> Column:
     """A column ``struct<lang, score>`` with the language of each whole text.
 
-    A text that is missing or has no letter gets ``und`` and score 0.
+    A text that is missing or has no letter gets ``und`` and score 0, and so does
+    every text if the model has no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(shared.value.predict, texts), columns=["lang", "score"])
+        return pd.DataFrame(shared.value.predict(list(texts)), columns=["lang", "score"])
 
     return predict(F.col(text_col))

@@ -167,6 +167,18 @@ def test_language_of_held_out_texts(spark):
     assert [r[0] for r in odd.select(language.language_of(odd, model)["lang"]).collect()] == ["und", "und", "und", "x"]
 
 
+def test_a_language_keeps_its_contexts_among_many(spark):
+    names = [f"l{k:02}" for k in range(60)]
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 3000)]
+    words = {n: ["".join(random.choices(letters, k=2)) for _ in range(150)] for n in names}
+    rows = [(k, prose(150, words[n]), n) for k, n in enumerate(names * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    alone, among = (language.train(docs.where(c)) for c in ("lang = 'l07'", "true"))
+    text = [prose(50, words["l07"])]
+    assert among.code_lengths(text)[0, 7] == pytest.approx(alone.code_lengths(text)[0, 0])
+    assert among.predict(text)[0][0] == "l07"
+
+
 def test_toxic_words_are_learned(spark):
     bad = ["vile", "rotten", "filth"]  # made-up insults
     rows = [(k, prose(80) + (" " + random.choice(bad) + " " + prose(40)) * (k % 4 == 0), int(k % 4 == 0)) for k in range(400)]
