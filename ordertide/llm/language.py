@@ -28,6 +28,12 @@ ORDER = 3
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 500
 """Documents per language that the statistics are learned from."""
+USUAL = 0.95
+"""Share of labelled texts whose code length per byte counts as usual."""
+FARTHEST = 2.0
+"""How many times the usual code length a text of a known language may need."""
+EVIDENCE = 200.0
+"""Bits beyond that before a text is rejected, so that short texts aren't judged by a single number or name."""
 BLOCK = 1 << 16
 TOGETHER = 1 << 21
 """Bytes of text that are looked up at once."""
@@ -191,3 +197,49 @@ def language_of(documents: DataFrame, model: Model, text_col: str = "text") -> C
         return pd.DataFrame(shared.value.predict(list(texts)), columns=["lang", "score"])
 
     return predict(F.col(text_col))
+
+
+def in_known_language(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> Column:
+    """A column that says whether each whole text is written in one of the documents' languages.
+
+    Encoded data, random letters and languages that no row is labelled with
+    need many more bits a byte than other texts do.  Each half of the texts is
+    coded with what was learned from the other half, as a text that was
+    learned from always codes well.  Texts without a letter are in no language;
+    without anything to learn from, all others are taken to be in one.
+    """
+    hashed = F.xxhash64(text_col)
+    half = F.pmod(hashed, F.lit(2)).cast("int")
+    models = [train(documents.where(half != k), id_col, text_col, lang_col) for k in (0, 1)]
+    shared = documents.sparkSession.sparkContext.broadcast(models)
+
+    def lengths(texts: pd.Series, halves: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """The fewest bits for each text, and its bytes; no bytes without a letter."""
+        written = texts.map(lambda t: bool(t and _LETTER.search(t))).to_numpy(bool)
+        bits, size = np.zeros(len(texts)), np.zeros(len(texts))
+        for k, model in enumerate(shared.value):
+            own = np.flatnonzero(written & (halves.to_numpy() == k))
+            found = [texts.iloc[i] for i in own]
+            size[own] = [len(t.encode("utf-8", "surrogatepass")) for t in found]
+            if model.languages and found:
+                bits[own] = model.code_lengths(found).min(axis=1)
+        return bits, size
+
+    @F.pandas_udf("double")
+    def per_byte(texts: pd.Series, halves: pd.Series) -> pd.Series:
+        bits, size = lengths(texts, halves)
+        return pd.Series(np.round(bits / np.maximum(size, 1), 2))
+
+    some = documents.where(F.col(lang_col).isNotNull() & (F.pmod(F.shiftright(hashed, 1), F.lit(5)) == 0))
+    coded = some.select(per_byte(text_col, half).alias("b")).where("b > 0")
+    usual = coded.agg(F.percentile("b", F.lit(USUAL))).first()[0]
+    most = float("inf") if usual is None else FARTHEST * usual
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series, halves: pd.Series) -> pd.Series:
+        bits, size = lengths(texts, halves)
+        return pd.Series((size > 0) & (bits <= np.maximum(size, 1) * most + EVIDENCE))
+
+    return known(F.col(text_col), half)
