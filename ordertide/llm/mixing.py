@@ -67,6 +67,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``(id, size, source_size, target, copies, taken)``, one row per document.
 
@@ -74,7 +75,8 @@ def mix_sources(
     often the mix holds the document, and ``taken`` is their product.  A
     source's taken words differ from its target by at most half a document.
     A null source is a source of its own; one without words has target 0.
-    The same input and seed give the same mix.
+    The same input and seed give the same mix.  Columns named in ``keep`` are
+    carried along, such as a row number when ids don't tell all rows apart.
     """
     sized = stage(
         documents.select(
@@ -82,6 +84,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             F.lit(seed).alias("seed"),
+            *keep,
         ),
         "sizes",
     )
@@ -94,5 +97,8 @@ def mix_sources(
     return (
         shuffled.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("copies", F.coalesce(whole + more.cast("long"), F.lit(0)))
-        .select("id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(
+            "id", "size", "source_size", "target", "copies",
+            (F.col("copies") * F.col("size")).alias("taken"), *keep,
+        )
     )
