@@ -6,12 +6,14 @@ importance:
 
 * presentation: the role its tag and class names give it, such as a menu, a
   form or reader comments, and the share of its text that is links;
-* content: the entropy of its texts over the host's pages.  A notice that is
-  the same on every page has next to none; an article has nearly all there is.
+* content: the entropy of its texts over the host's pages, and how much it
+  says that a text is on a page.  A notice that is the same on every page has
+  next to none; an article has nearly all there is.  Pages with the same article
+  count once, so that copies of an article don't make it a notice.
 
-Nodes with low importance are cut from every page, a branch when all its nodes
-are, and the rest is the main text.  Nodes inside an ``article`` or ``main`` element keep low-entropy text:
-copies of an article don't make it a notice.
+Nodes and single texts with low importance are cut from every page, and the rest
+is the main text.  An ``article`` or ``main`` element only shifts the limits:
+text inside it needs less importance to stay, and text beside it needs more.
 """
 
 from __future__ import annotations
@@ -28,7 +30,12 @@ from ordertide.llm.storage import stage
 
 LEAST_PAGES = 10
 """Pages of a host that must have a node before its content is judged."""
-LEAST_ENTROPY = 0.3
+LEAST_ENTROPY, LEAST_BITS = 0.3, 2.0
+"""Least importance of a node, and of one of its texts: 2 bits are a quarter of the pages."""
+INSIDE = 0.5
+"""Factor for these limits inside an article."""
+BESIDE_ENTROPY = 0.9
+"""Least importance of a node that stays beside an article."""
 MOST_LINKED = 0.6
 BROADCAST_ROWS = 100_000
 
@@ -143,26 +150,81 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int, bool]]:
     return _Page(html).blocks if html else []
 
 
-def _unimportant(blocks: DataFrame) -> DataFrame:
-    """``(host, nodes)``: style nodes of each host outside articles that matter little."""
-    texts = blocks.groupBy("host", "node", "text").agg(
-        F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
+def _node(node: str, article: bool) -> int:
+    return zlib.crc32(f"{node} {article}".encode("utf-8", "surrogatepass"))
+
+
+def _part(node: int, text: str) -> int:
+    """One text of a node; a node itself is ``-1 - node``."""
+    return node << 31 | zlib.crc32(text.encode("utf-8", "surrogatepass")) >> 1
+
+
+def _page_parts(html: str | None):
+    """``(page, part, texts, chars, linked, article)`` for each node of a page and each of its texts."""
+    blocks = page_blocks(html)
+    main = [b[1] for b in blocks if b[3]] or [b[1] for b in blocks]
+    page = zlib.crc32("\n".join(main).encode("utf-8", "surrogatepass"))
+    nodes: dict[int, list] = {}
+    for name, text, linked, article in blocks:
+        node = _node(name, article)
+        found = nodes.setdefault(node, [set(), 0, 0, article])
+        found[0].add(_part(node, text))
+        found[1] += len(text)
+        found[2] += linked
+    for node, (texts, chars, linked, article) in nodes.items():
+        yield page, -1 - node, len(texts), chars, linked, article
+        for part in texts:
+            yield page, part, 0, 0, 0, article
+
+
+def _judged(parts: DataFrame) -> DataFrame:
+    """``(host, cut, beside)``: parts of each host that matter little, and nodes that matter beside an article."""
+    pages = parts.groupBy("host", "page", "part").agg(
+        *(F.max(c).alias(c) for c in ("texts", "chars", "linked", "article"))
     )
-    n = F.col("n")
-    nodes = texts.groupBy("host", "node").agg(
-        F.sum("n").alias("n"),
-        F.sum(n * F.log2(n)).alias("same"),
-        (F.sum("linked") / F.sum("chars")).alias("linked"),
+    counted = stage(
+        pages.groupBy("host", "part")
+        .agg(
+            F.count("*").alias("pages"), F.max("article").alias("article"),
+            *(F.sum(c).alias(c) for c in ("texts", "chars", "linked")),
+        )
+        .where("part < 0 or pages > 1"),
+        "styles",
+    )
+    k = F.col("pages")
+    nodes = counted.where((F.col("part") < 0) & (k >= LEAST_PAGES)).withColumn("node", -1 - F.col("part"))
+    texts = counted.where("part >= 0").select("host", F.shiftright("part", 31).alias("node"), "part", k.alias("on"))
+    limit = F.when(F.col("article"), INSIDE).otherwise(1.0)
+    notices = (
+        texts.where(F.col("on") > LEAST_PAGES * 2**-LEAST_BITS)
+        .join(nodes.select("host", "node", "pages", "article"), ["host", "node"])
+        .where(F.log2(k / F.col("on")) < LEAST_BITS * limit)
+        .select("host", "part", F.lit(True).alias("low"))
     )
-    entropy = (F.log2(n) - F.col("same") / n) / F.log2(n)
-    return (
-        nodes.where(n >= LEAST_PAGES)
-        .where((entropy < LEAST_ENTROPY) | (F.col("linked") > MOST_LINKED))
-        .groupBy("host")
-        .agg(F.collect_set("node").alias("nodes"))
+    same = texts.groupBy("host", "node").agg(F.sum(F.col("on") * F.log2("on")).alias("same"))
+    n = F.col("texts")
+    entropy = 1 - F.coalesce("same", F.lit(0.0)) / n / F.log2(n)
+    # Headings of articles often link to themselves, so links count only outside.
+    links = ~F.col("article") & (F.col("linked") > MOST_LINKED * F.col("chars"))
+    low = (entropy < LEAST_ENTROPY * limit) | links
+    judged = nodes.join(same, ["host", "node"], "left").select("host", "part", low.alias("low"), "article", entropy.alias("e"))
+    judged = judged.where(F.col("low") | (~F.col("article") & (F.col("e") >= BESIDE_ENTROPY)))
+    return notices.unionByName(judged.select("host", "part", "low")).groupBy("host").agg(
+        F.collect_set(F.when(F.col("low"), F.col("part"))).alias("cut"),
+        F.collect_set(F.when(~F.col("low"), F.col("part"))).alias("beside"),
     )
 
 
+def _main_text(html: str | None, cut: set[int], beside: set[int]) -> str:
+    left, articles = [], False
+    for name, text, _, article in page_blocks(html):
+        node = _node(name, article)
+        articles |= article
+        if -1 - node not in cut and _part(node, text) not in cut:
+            left.append((text, article or -1 - node in beside))
+    return "\n".join(text for text, stays in left if stays or not articles)
+
+
 def extract_main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -181,28 +243,22 @@ def extract_main_text(
     def styles(frames):
         for frame in frames:
             found = [
-                (host, node, zlib.crc32(text.encode("utf-8", "surrogatepass")), 1, len(text), linked)
+                (host, *part)
                 for host, html in zip(frame["host"], frame["html"], strict=True)
-                for node, text, linked, article in page_blocks(html)
-                if not article
+                for part in _page_parts(html)
             ]
-            yield pd.DataFrame(found, columns=["host", "node", "text", "n", "chars", "linked"])
+            yield pd.DataFrame(found, columns=["host", "page", "part", "texts", "chars", "linked", "article"])
 
-    blocks = rows.select("host", "html").mapInPandas(
-        styles, "host string, node string, text long, n long, chars long, linked long"
+    parts = rows.select("host", "html").mapInPandas(
+        styles, "host string, page long, part long, texts long, chars long, linked long, article boolean"
     )
-    cut = stage(_unimportant(blocks), "styles")
-    if (cut.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= BROADCAST_ROWS:
-        cut = F.broadcast(cut)
+    judged = stage(_judged(parts), "judged")
+    if (judged.agg(F.sum(F.size("cut") + F.size("beside"))).first()[0] or 0) <= BROADCAST_ROWS:
+        judged = F.broadcast(judged)
 
     @F.pandas_udf("string")
-    def main_text(html: pd.Series, nodes: pd.Series) -> pd.Series:
-        texts = []
-        for page, low in zip(html, nodes, strict=True):
-            low = () if low is None else set(low)
-            found = [b for b in page_blocks(page) if b[3] or b[0] not in low]
-            inside = [b for b in found if b[3]]
-            texts.append("\n".join(b[1] for b in inside or found))
-        return pd.Series(texts, dtype=object)
-
-    return rows.join(cut, "host", "left").select("id", "url", main_text("html", "nodes").alias("text"))
+    def main_text(html: pd.Series, cut: pd.Series, beside: pd.Series) -> pd.Series:
+        sets = ([set() if x is None else set(x) for x in column] for column in (cut, beside))
+        return pd.Series(list(map(_main_text, html, *sets)), dtype=object)
+
+    return rows.join(judged, "host", "left").select("id", "url", main_text("html", "cut", "beside").alias("text"))

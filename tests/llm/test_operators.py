@@ -232,6 +232,20 @@ def test_main_text_of_pages(spark):
     assert all(found[10 + k].endswith(f"{k} <") and "Same" not in found[10 + k] for k in range(12))
 
 
+def test_notices_inside_articles_are_cut_but_copied_articles_stay(spark):
+    def page(text, beside=""):
+        return f"<body><div>{beside}</div><article><h1><a href=x>{text[:9]}</a></h1><p>{text}</p><p>Read our other offers</p></article>"
+
+    own, copied = [prose(20) for _ in range(30)], prose(20)
+    pages = [*map(page, own), *[page(copied)] * 60]
+    rows = [(k, f"https://a.example/{k}", p) for k, p in enumerate(pages)]
+    rows += [(100 + k, f"https://b.example/{k}", page(t, f"Lead {t}")) for k, t in enumerate(own)]
+    found = {r.id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, text in enumerate([*own, *[copied] * 60]):
+        assert found[k] == f"{text[:9].strip()}\n{text}"
+    assert all(found[100 + k] == f"Lead {t}\n{t[:9].strip()}\n{t}" for k, t in enumerate(own))
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     mit, apache = licenses.TEMPLATES["MIT"], licenses.TEMPLATES["Apache-2.0"]
     files = [("LICENSE", mit), ("a/x.py", "print()"), ("a/b/LICENSE.txt", f"Text\n{apache}."), ("a/b/c/y.py", None),
