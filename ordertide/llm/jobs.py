@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import language, main_text, mixing, packing, quality, set_join, sharding, toxicity, vectors
+from ordertide.llm import (
+    language, main_text, mixing, packing, quality, repeated_lines, set_join, sharding, token_alignment, toxicity, vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +78,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like normal text of some language."""
     documents = _table(spark, folder, "documents")
     return quality.assess(documents, quality.learn_references(documents)).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines that five or more of them share."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"), min_chars=40, min_documents=5)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", digest.alias("kept_sha256"))
