@@ -15,7 +15,6 @@ once per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,7 +37,10 @@ BLOCK = 1 << 16
 TOGETHER = 1 << 21
 """Bytes of text that are looked up at once."""
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def _written(text: str | None) -> bool:
+    """Whether a text has a letter; numbers such as ½ or Ⅷ are none."""
+    return bool(text) and any(map(str.isalpha, text))
 
 
 def _grams(data: bytes) -> np.ndarray:
@@ -131,7 +133,7 @@ class Model:
         found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
         if not self.languages:
             return found
-        written = [k for k, text in enumerate(texts) if text and _LETTER.search(text)]
+        written = [k for k, text in enumerate(texts) if _written(text)]
         for k, lengths in zip(written, self.code_lengths([texts[k] for k in written]), strict=True):
             best = int(lengths.argmin())
             share = 1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum()
@@ -217,7 +219,7 @@ def in_known_language(
 
     def lengths(texts: pd.Series, halves: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """The fewest bits for each text, and its bytes; no bytes without a letter."""
-        written = texts.map(lambda t: bool(t and _LETTER.search(t))).to_numpy(bool)
+        written = np.array([_written(t) for t in texts], bool)
         bits, size = np.zeros(len(texts)), np.zeros(len(texts))
         for k, model in enumerate(shared.value):
             own = np.flatnonzero(written & (halves.to_numpy() == k))

@@ -69,7 +69,7 @@ def mix_sources(
     source_col: str = "source",
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``(id, size, source_size, target, copies, taken)``, one row per document.
+    """``(id, size, source_size, target, taken, copies)``, one row per document.
 
     ``size`` counts a text's words (none if it is missing), ``copies`` says how
     often the mix holds the document, and ``taken`` is their product.  A
@@ -98,7 +98,7 @@ def mix_sources(
         shuffled.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("copies", F.coalesce(whole + more.cast("long"), F.lit(0)))
         .select(
-            "id", "size", "source_size", "target", "copies",
-            (F.col("copies") * F.col("size")).alias("taken"), *keep,
+            "id", "size", "source_size", "target",
+            (F.col("copies") * F.col("size")).alias("taken"), "copies", *keep,
         )
     )

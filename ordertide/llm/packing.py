@@ -40,7 +40,7 @@ class Tokenizer(dict):
     encoded whole.
     """
 
-    REMEMBERED = 600_000
+    REMEMBERED = 150_000
     LONGEST = 64
 
     def __init__(self, path: str):
@@ -83,21 +83,17 @@ class Tokenizer(dict):
             return self._encode(text)
 
 
-_tokenizers: dict[str, Tokenizer] = {}
-
-
 def _pieces(path: str, length: int):
     """Tokenise every document and cut it into pieces of at most ``length`` ids."""
     names = ("start", "length", "ids_crc32", "doc_tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if path not in _tokenizers:
-            _tokenizers[path] = Tokenizer(path)
+        tokenizer = Tokenizer(path)  # the task's own: workers outlive it, and so would its words
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows, owner = [], []
             for i, text in enumerate(batch.column("text")):
-                ids = _tokenizers[path].ids(text.as_py() or "") + end
+                ids = tokenizer.ids(text.as_py() or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, length):
                     piece = ids[4 * start : 4 * (start + length)]

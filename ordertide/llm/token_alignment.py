@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from ordertide.llm.packing import SPLIT
 from ordertide.llm.storage import stage
 
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 """Windows that a task remembers at most."""
+BETWEEN = b"\xff" * 4
+"""Stands between the ids of both sides in what a window is remembered by."""
 LONGEST = 24
 """Tokens in a window that is worth remembering."""
 PAIRS_AT_ONCE = 4_000_000
@@ -66,25 +69,29 @@ class PieceTokenizer:
         return self._model.encode(text)
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], length_a, length_b) -> tuple[list[tuple[int, int]], list[str]]:
+def align(a: list[int], b: list[int], length_a, length_b) -> tuple[list[tuple[int, int]], list[str]]:
     """The overlapping tokens of a window and its groups, written as ``a1,a2|b1``.
 
     Both id sequences cover the same bytes.  A group ends where tokens of both end.
     """
     links, groups = [], []
     i = j = first_i = first_j = 0
-    end_a, end_b = length_a[a[0]], length_b[b[0]]
+    ahead = length_a[a[0]] - length_b[b[0]]  # bytes by which the first one's token ends later
     while True:
         links.append((a[i], b[j]))
-        on_a, on_b = end_a <= end_b, end_b <= end_a
-        i, j = i + on_a, j + on_b
-        if on_a and on_b:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j = i, j
+        if ahead < 0:
+            i += 1
+            ahead += length_a[a[i]]
+        elif ahead > 0:
+            j += 1
+            ahead -= length_b[b[j]]
+        else:
+            i, j = i + 1, j + 1
+            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
             if i == len(a):
                 return links, groups
-        end_a += length_a[a[i]] if on_a else 0
-        end_b += length_b[b[j]] if on_b else 0
+            first_i, first_j = i, j
+            ahead = length_a[a[i]] - length_b[b[j]]
 
 
 class Aligner:
@@ -96,24 +103,23 @@ class Aligner:
         self._arrays = [
             (np.array([len(t) for t in x.tokens]), np.array([t[:1] == b" " for t in x.tokens])) for x in (a, b)
         ]
-        self._windows: dict[tuple, tuple[bytes, str, int]] = {}
+        self._windows: dict[bytes, tuple[bytes, str]] = {}
 
-    def _cuts(self, a: list[int], b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+    def _cuts(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
         """Where windows begin: tokens of both that start with a space at the same byte."""
         places = []
         for ids, (length, spaced) in zip((a, b), self._arrays, strict=True):
-            ids = np.array(ids)
             marked = np.flatnonzero(spaced[ids])
             places.append(((np.cumsum(length[ids]) - length[ids])[marked], marked))
         (bytes_a, at_a), (bytes_b, at_b) = places
         _, i, j = np.intersect1d(bytes_a, bytes_b, assume_unique=True, return_indices=True)
         return zip([*at_a[i].tolist(), len(a)], [*at_b[j].tolist(), len(b)], strict=True)
 
-    def _window(self, key: tuple[int, ...], split: int) -> tuple[bytes, str, int]:
-        links, groups = align(key[1 : split + 1], key[split + 1 :], self._length_a, self._length_b)
-        codes = np.array(links, np.int64) @ np.array([len(self.b.tokens), 1])
-        found = codes.astype("<u4").tobytes(), ";".join(groups), len(groups)
-        if len(key) <= LONGEST:
+    def _window(self, key: bytes, a: list[int], b: list[int]) -> tuple[bytes, str]:
+        links, groups = align(a, b, self._length_a, self._length_b)
+        pieces = len(self.b.tokens)
+        found = array("I", [x * pieces + y for x, y in links]).tobytes(), ";".join(groups)
+        if len(a) + len(b) <= LONGEST:
             if len(self._windows) >= REMEMBERED:
                 self._windows.clear()
             self._windows[key] = found
@@ -127,16 +133,17 @@ class Aligner:
         a, b, whole = self.a.encode(text), self.b.encode(text), b" " + text.encode()
         if any(b"".join(map(x.tokens.__getitem__, ids)) != whole for x, ids in ((self.a, a), (self.b, b))):
             return nothing
-        links, groups, n_groups, start_a, start_b = [], [], 0, 0, 0
-        for end_a, end_b in self._cuts(a, b):
-            if end_a:
-                key = (end_a - start_a, *a[start_a:end_a], *b[start_b:end_b])
-                window = self._windows.get(key) or self._window(key, end_a - start_a)
-                links.append(window[0])
-                groups.append(window[1])
-                n_groups += window[2]
-                start_a, start_b = end_a, end_b
-        return len(a), len(b), n_groups, b"".join(links), hashlib.sha256(";".join(groups).encode()).hexdigest()
+        ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
+        raw_a, raw_b, known = ids_a.tobytes(), ids_b.tobytes(), self._windows
+        windows, i, j = [], 0, 0
+        for k, m in self._cuts(ids_a, ids_b):
+            if k:
+                key = raw_a[4 * i : 4 * k] + BETWEEN + raw_b[4 * j : 4 * m]
+                windows.append(known.get(key) or self._window(key, a[i:k], b[j:m]))
+                i, j = k, m
+        links, groups = zip(*windows, strict=True)
+        groups = ";".join(groups)
+        return len(a), len(b), groups.count("|"), b"".join(links), hashlib.sha256(groups.encode()).hexdigest()
 
 
 def _aligned(path_a: str, path_b: str):

@@ -157,6 +157,6 @@ def test_aligned_tokens_equal_brute_force(spark, documents, monkeypatch, at_once
 
 
 def test_groups_are_the_shortest_shared_runs():
-    links, groups = token_alignment.align((1, 2, 3), (7, 8, 9), {1: 2, 2: 3, 3: 1}, {7: 2, 8: 1, 9: 3})
+    links, groups = token_alignment.align([1, 2, 3], [7, 8, 9], {1: 2, 2: 3, 3: 1}, {7: 2, 8: 1, 9: 3})
     assert links == [(1, 7), (2, 8), (2, 9), (3, 9)]
     assert groups == ["1|7", "2,3|8,9"]
