@@ -13,7 +13,7 @@ MONEY_SUM = DecimalType(18, 2)
 # Money rounded to cents before the warehouse cast.
 WIDE_MONEY = DecimalType(38, 2)
 # Exact working type for parsed amounts and prices before rounding.
-WORK = DecimalType(24, 6)
+WORK = DecimalType(38, 6)
 
 # A plain decimal number: optional sign, digits, optional point and digits,
 # optional exponent.  Decimal commas and currency signs do not match.

@@ -3,8 +3,8 @@
 Accepted forms (ISO 8601 calendar dates only):
 
 * ``yyyy-MM-dd``, meaning midnight UTC;
-* ``yyyy-MM-ddTHH:mm:ss`` or with a space instead of ``T``, optionally with a
-  fraction of a second, and optionally a zone ``Z`` or ``+HH:MM``/``-HH:MM``.
+* ``yyyy-MM-ddTHH:mm`` or with a space instead of ``T``, optionally with
+  seconds and their fraction, and optionally a zone ``Z`` or ``+HH:MM``/``-HH:MM``.
   Text without a zone is UTC.
 
 Anything else (day-first dates, words such as ``NaT``, impossible dates such
@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def parse_instant(text: Column) -> Column:
     """Timestamp for text in an accepted form, else NULL."""
+    no_seconds = (F.length(text) > 10) & (F.substring(text, 17, 1) != ":")
+    whole = F.when(no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6))).otherwise(text)
     with_zone = (
-        F.when(text.rlike(_HAS_ZONE), text)
+        F.when(text.rlike(_HAS_ZONE), whole)
         .when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(text, F.lit("Z")))
+        .otherwise(F.concat(whole, F.lit("Z")))
     )
     return F.when(text.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))

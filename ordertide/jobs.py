@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import to_cents
+from ordertide.operators import behaviour as V
+from ordertide.operators import history as H
 from ordertide.operators import orders as O
 from ordertide.operators import quality as Q
 from ordertide.operators import reports as R
@@ -26,7 +28,7 @@ from ordertide.plans.profile import rows_per_partition as _rows_per_partition
 from ordertide.plans.profile import table_summary as _table_summary
 from ordertide.plans.sinks import stage
 from ordertide.plans.warehouse import Warehouse, new_run_id
-from ordertide.schemas import DIM_PRODUCT, DIM_USER, FACT_ORDER, RUN_STATE, PRODUCT_LOOKUP, USER_LOOKUP
+from ordertide.schemas import DIM_PRODUCT, DIM_USER, FACT_ORDER, RUN_STATE, PRODUCT_LOOKUP, USER_DELIVERIES, USER_LOOKUP
 from ordertide.session import checkpoint_root, ensure_utc
 from ordertide.sources.curated import read_fact, scan_fact_day as _scan_fact_day
 from ordertide.sources.files import read_order_docs, read_table
@@ -321,14 +323,33 @@ def daily_incremental_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_fact(spark, Warehouse(target).fact_order)
 
 
-def dim_user_history(
-    spark: SparkSession, input_dir: str, delivered_at: str = "2026-01-01T00:00:00+00:00"
-) -> DataFrame:
-    """Type 2 user history after applying the user lookup as one delivery."""
-    from ordertide.operators.history import apply_delivery, empty_history
+def user_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, f"{input_dir.rstrip('/')}/user_deliveries.parquet", USER_DELIVERIES)
+
+
+def dim_user_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of every user: the latest delivery applied to the history before it."""
+    deliveries = user_deliveries(spark, input_dir)
+    latest = F.lit(deliveries.agg(F.max("delivered_at")).first()[0]).cast("timestamp")
+    stored = H.history_from_deliveries(deliveries.where(F.col("delivered_at") < latest))
+    return H.apply_delivery(stored, deliveries.where(F.col("delivered_at") == latest))
+
+
+def fact_country_at_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every order line with its user's country at the time of the order, and now."""
+    history = H.history_from_deliveries(user_deliveries(spark, input_dir))
+    return H.fact_with_country(build_fact_order(spark, input_dir), history)
+
+
+def bought_together(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
+    """For each product the ``k`` others most often ordered with it."""
+    return V.bought_together(build_fact_order(spark, input_dir), k)
+
 
-    when = dt.datetime.fromisoformat(delivered_at)
-    return apply_delivery(empty_history(spark), user_lookup_raw(spark, input_dir), when)
+def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many users of each first-order month came back in each later month."""
+    return V.cohort_retention(latest_orders(spark, input_dir))
 
 
 def archive_raw_orders(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,36 +1,25 @@
-"""Type 2 history of user attributes.
+"""Type 2 history of user attributes, and what held at a point in time.
 
-The user dimension keeps only current attributes (type 1).  This history
-keeps every version with its validity interval instead: a version is a
-distinct set of cleaned attributes (email, signup time, country) of a user,
-valid from the first delivery of the lookup that holds it until the first
-later delivery that no longer does (``valid_to`` is NULL while current).
+The user dimension keeps only current attributes.  This history keeps every
+version of a user's email, signup time and country with the time from which it
+was valid.  It is built from dated deliveries of new and changed users; a user
+missing from a delivery is unchanged.
 
-Two ways to build it, with equal results:
-
-* :func:`history_from_deliveries` compacts any number of lookup deliveries
-  at once (gaps and islands over the delivery sequence, one shuffle by
-  user and version);
-* :func:`apply_delivery` applies one new delivery to a stored history,
-  closing versions the delivery no longer holds and opening new ones.
-
-A user delivered with two different rows in one delivery has two versions
-valid at the same time; the history keeps both rather than guessing.
-Versions are matched null-safely (a missing signup time is a value).
+There are two ways to build it, with equal results:
+:func:`history_from_deliveries` takes any number of deliveries at once, and
+:func:`apply_delivery` applies the next one to a stored history.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from ordertide.functions.missing import null_if_missing
 from ordertide.functions.timeparse import parse_instant
 from ordertide.operators.star import UNKNOWN_COUNTRY, UNKNOWN_EMAIL
+from ordertide.schemas import column_names
 
 DIM_USER_HISTORY = StructType(
     [
@@ -40,74 +29,86 @@ DIM_USER_HISTORY = StructType(
         StructField("country", StringType()),
         StructField("valid_from", TimestampType()),
         StructField("valid_to", TimestampType()),
+        StructField("is_current", BooleanType()),
     ]
 )
-VERSION_KEY = ("user_id", "email", "created_at", "country")
-COLUMNS = [f.name for f in DIM_USER_HISTORY.fields]
 
 
-def user_versions(user_lookup: DataFrame, *carry: str) -> DataFrame:
-    """Distinct cleaned attribute rows per user, as the dimension shows them."""
-    return user_lookup.select(
-        "user_id",
+def user_states(deliveries: DataFrame) -> DataFrame:
+    """``(user_id, delivered_at, state)``: each user once per delivery.
+
+    ``state`` holds the attributes as the user dimension shows them.  Of several
+    rows of a user in one delivery, the one with the greatest ``row_id`` counts.
+    """
+    state = F.struct(
         F.coalesce(null_if_missing(F.col("email")), F.lit(UNKNOWN_EMAIL)).alias("email"),
         parse_instant(null_if_missing(F.col("created_at"))).alias("created_at"),
         F.coalesce(null_if_missing(F.col("country")), F.lit(UNKNOWN_COUNTRY)).alias("country"),
-        *carry,
-    ).distinct()
+    )
+    return deliveries.groupBy("user_id", "delivered_at").agg(F.max_by(state, "row_id").alias("state"))
 
 
-def _same_version(left: DataFrame, right: DataFrame) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in VERSION_KEY])
+def _versions(rows: DataFrame, valid_to: Column) -> DataFrame:
+    rows = rows.select("user_id", "state.*", "valid_from", valid_to.alias("valid_to"))
+    return rows.withColumn("is_current", F.col("valid_to").isNull()).select(*column_names(DIM_USER_HISTORY))
 
 
 def history_from_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Compact lookup deliveries (lookup columns plus ``delivered_at``) into versions.
+    """All versions in ``deliveries`` (lookup columns, ``row_id`` and ``delivered_at``).
 
-    Deliveries are numbered in time order; a version's run of consecutive
-    deliveries is an island starting at its ``valid_from``, and the delivery
-    after the island ends is its ``valid_to``.  The delivery sequence has one
-    row per delivery, so it is numbered as a small aggregate and broadcast.
+    A version starts with a user's first delivery and with each one that
+    differs from the delivery before, also if it brings old values back.
     """
-    seq = deliveries.select("delivered_at").distinct().withColumn(
-        "_n", F.row_number().over(Window.orderBy("delivered_at"))
-    )
-    versions = user_versions(deliveries, "delivered_at").join(F.broadcast(seq), "delivered_at")
-    w = Window.partitionBy(*VERSION_KEY).orderBy("_n")
-    spans = (
-        versions.withColumn("_island", F.col("_n") - F.row_number().over(w))
-        .groupBy(*VERSION_KEY, "_island")
-        .agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"))
-    )
-    starts = seq.select(F.col("_n").alias("_first"), F.col("delivered_at").alias("valid_from"))
-    ends = seq.select((F.col("_n") - 1).alias("_last"), F.col("delivered_at").alias("valid_to"))
-    return (
-        spans.join(F.broadcast(starts), "_first")
-        .join(F.broadcast(ends), "_last", "left")
-        .select(*COLUMNS)
+    in_time = Window.partitionBy("user_id").orderBy("delivered_at")
+    before = F.lag("state").over(in_time)
+    starts = (
+        user_states(deliveries)
+        .withColumn("changed", before.isNull() | ~before.eqNullSafe(F.col("state")))
+        .where("changed")
+        .withColumnRenamed("delivered_at", "valid_from")
     )
+    return _versions(starts, F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from")))
 
 
-def apply_delivery(history: DataFrame, user_lookup: DataFrame, delivered_at: dt.datetime) -> DataFrame:
-    """Apply one lookup delivery to a stored history.
+def apply_delivery(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``history`` after one more delivery, which is later than all before it.
 
-    Open versions the delivery still holds stay open, open versions it no
-    longer holds are closed at ``delivered_at``, and new versions open at
-    ``delivered_at``.  Closed versions are unchanged.
+    The current version of a user whose values changed is closed, and a new one
+    starts.  Applying the same delivery again changes nothing.
     """
-    at = F.lit(delivered_at).cast("timestamp")
-    current = user_versions(user_lookup).alias("cur")
-    open_ = history.where(F.col("valid_to").isNull()).alias("open")
-    closed = history.where(F.col("valid_to").isNotNull())
-    match = _same_version(open_, current)
-    still = open_.join(current, match, "left_semi")
-    ended = open_.join(current, match, "left_anti").withColumn("valid_to", at)
-    started = current.join(open_, _same_version(current, open_), "left_anti").select(
-        *VERSION_KEY, at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
+    new = user_states(delivery).select("user_id", F.col("delivered_at").alias("at"), F.col("state").alias("new"))
+    state = F.struct("email", "created_at", "country")
+    known = history.join(new, "user_id", "left")
+    replaced = F.col("is_current") & F.col("at").isNotNull() & ~state.eqNullSafe(F.col("new"))
+    kept = known.select("user_id", state.alias("state"), "valid_from", F.when(replaced, F.col("at")).otherwise(F.col("valid_to")).alias("to"))
+    current = history.where("is_current").select("user_id", state.alias("state"))
+    started = (
+        new.join(current, "user_id", "left")
+        .where(F.col("state").isNull() | ~F.col("state").eqNullSafe(F.col("new")))
+        .select("user_id", F.col("new").alias("state"), F.col("at").alias("valid_from"), F.lit(None).cast("timestamp").alias("to"))
     )
-    parts = [closed, still, ended, started]
-    return reduce(DataFrame.unionByName, [p.select(*COLUMNS) for p in parts])
+    return _versions(kept.unionByName(started), F.col("to"))
 
 
-def empty_history(spark) -> DataFrame:
+def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], DIM_USER_HISTORY)
+
+
+def fact_with_country(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Every fact row once, with its user's country at the order and now.
+
+    A user's versions meet the fact as one sorted array, so the join matches at
+    most one row and compares no time ranges; there are never more versions
+    than deliveries.  Both countries are null for a user without versions, and
+    the one at the order also for orders before the first version.
+    """
+    versions = history.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "country"))).alias("versions")
+    )
+    until_order = F.filter("versions", lambda v: v["valid_from"] <= F.col("created_at"))
+    last = F.lit(-1)
+    return fact.join(versions, "user_id", "left").select(
+        "order_id", "user_id", "sku", "line_total", "created_at",
+        F.try_element_at(until_order, last)["country"].alias("country_at_order"),
+        F.try_element_at("versions", last)["country"].alias("country_now"),
+    )

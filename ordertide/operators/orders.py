@@ -70,6 +70,8 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
     (array of ``struct<sku, qty, price, price_defaulted>``), ``promo_code``
     and ``reject_reason`` (NULL for a valid record).
     """
+    # Of a key that an object repeats, the last value counts.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     o = F.expr(f"try_variant_get(try_parse_json(body), '$', '{_ORDER_STRUCT}')")
     stage1 = docs.select(*LANDING_COLUMNS, "body", o.alias("_o"))
 

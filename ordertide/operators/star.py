@@ -79,16 +79,14 @@ def fact_order_uncast(
 def lookup_users(user_lookup: DataFrame) -> DataFrame:
     """The user lookup with missing-value tokens turned into NULL."""
     return user_lookup.select(
-        *[null_if_missing(F.col(c)).alias(c) if c != "user_id" else F.col(c)
-          for c in ("user_id", "email", "created_at", "country")]
+        *[null_if_missing(F.col(c)).alias(c) for c in ("user_id", "email", "created_at", "country")]
     )
 
 
 def lookup_products(product_lookup: DataFrame) -> DataFrame:
     """The product lookup with missing-value tokens turned into NULL."""
     return product_lookup.select(
-        *[null_if_missing(F.col(c)).alias(c) if c != "sku" else F.col(c)
-          for c in ("sku", "name", "category", "price")]
+        *[null_if_missing(F.col(c)).alias(c) for c in ("sku", "name", "category", "price")]
     )
 
 

@@ -22,7 +22,8 @@ import datetime as dt
 import re
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -243,9 +244,13 @@ def read_dimension(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def replace_dimension(rows: DataFrame, path: str, schema: StructType) -> None:
     """Replace a dimension; at every moment one complete copy is stored.
 
-    ``rows`` may not read the copy itself, so merged rows are staged before.
+    ``rows`` may not read either copy, so merged rows are staged before.  If the
+    last write was cut short, the table is first restored from its copy: only
+    then can the copy be written anew, however often writes have failed.
     """
     spark = rows.sparkSession
+    if not _complete(spark, path) and _complete(spark, _next(path)):
+        write_table(spark.read.schema(schema).parquet(_next(path)), path)
     write_table(rows, _next(path))
     write_table(spark.read.schema(schema).parquet(_next(path)), path)
 
@@ -428,12 +433,15 @@ def resume_from_state(
 ) -> RunResult:
     """Resume from the stored high-water date, reprocessing that whole day.
 
-    Without usable state this is a full load.  An explicit cutoff together
+    Without a mark, or with one that can't be read, this is a full load.  An explicit cutoff together
     with resuming is ambiguous and refused.
     """
     if since is not None:
         raise ValueError("give either an explicit cutoff or resume from state, not both")
-    mark = read_high_water(spark, target)
+    try:
+        mark = read_high_water(spark, target)
+    except (PySparkException, Py4JJavaError):  # a damaged mark; tables with data still fail if they are damaged
+        mark = None
     return run_batch(spark, docs, user_lookup, product_lookup, target, since=mark, **kwargs)
 
 

@@ -30,6 +30,9 @@ ORDER_DOCS = StructType(
 USER_LOOKUP = StructType(
     [StructField(c, StringType()) for c in ("user_id", "email", "created_at", "country")]
 )
+USER_DELIVERIES = StructType(
+    [StructField("row_id", LongType()), StructField("delivered_at", TimestampType()), *USER_LOOKUP.fields]
+)
 PRODUCT_LOOKUP = StructType(
     [StructField(c, StringType()) for c in ("sku", "name", "category", "price")]
 )

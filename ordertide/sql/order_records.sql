@@ -13,7 +13,7 @@ fields AS (
            json_extract_string(j, '$.created_at') AS created_at_text,
            CASE WHEN j IS NOT NULL AND NOT json_exists(j, '$.currency') THEN 'USD'
                 ELSE json_extract_string(j, '$.currency') END AS currency,
-           TRY_CAST(json_extract_string(j, '$.amount') AS DECIMAL(24, 6)) AS amount_given,
+           TRY_CAST(json_extract_string(j, '$.amount') AS DECIMAL(38, 6)) AS amount_given,
            json_type(j, '$.items') AS items_type,
            json_extract_string(j, '$.items') AS items_text,
            CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN json_extract(j, '$.items[*]') END AS items_list,
@@ -27,12 +27,12 @@ itemized AS (
                'sku': json_extract_string(x, '$.sku'),
                'qty_absent': json_type(x) = 'OBJECT' AND NOT json_exists(x, '$.qty'),
                'qty_given': json_exists(x, '$.qty') AND json_type(x, '$.qty') <> 'NULL',
-               'qty_num': TRY_CAST(json_extract_string(x, '$.qty') AS DECIMAL(24, 6)),
+               'qty_num': TRY_CAST(json_extract_string(x, '$.qty') AS DECIMAL(38, 6)),
                'price_given': json_exists(x, '$.price') AND json_type(x, '$.price') <> 'NULL',
-               'price_num': TRY_CAST(json_extract_string(x, '$.price') AS DECIMAL(24, 6))
+               'price_num': TRY_CAST(json_extract_string(x, '$.price') AS DECIMAL(38, 6))
            }) AS it,
            CASE WHEN regexp_full_match(created_at_text,
-                    '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
+                    '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
                 THEN timezone('UTC', TRY_CAST(
                     CASE WHEN regexp_matches(created_at_text, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN created_at_text
                          WHEN length(created_at_text) = 10 THEN created_at_text || 'T00:00:00Z'
@@ -121,7 +121,7 @@ dim_user AS (
     SELECT f.user_id,
            coalesce(u.email, 'unknown@example.com') AS email,
            CASE WHEN regexp_full_match(u.created_at,
-                    '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
+                    '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
                 THEN timezone('UTC', TRY_CAST(
                     CASE WHEN regexp_matches(u.created_at, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN u.created_at
                          WHEN length(u.created_at) = 10 THEN u.created_at || 'T00:00:00Z'

@@ -4,6 +4,7 @@ All orders are the made-up tea shop sample or small made-up variants.
 """
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -195,3 +196,45 @@ def test_empty_input_keeps_schemas_and_overwrites_nothing(spark, target):
     assert read_fact(spark, wh.fact_order).count() == 7
     assert spark.read.schema(DIM_USER).parquet(wh.dim_user).count() == 4
     assert B.read_high_water(spark, target) == dt.date(2025, 3, 5)
+
+
+def test_dimension_survives_failed_writes(spark, target, monkeypatch):
+    """However often writes fail part-way, every stored row is still there."""
+    path, write = Warehouse(target).dim_product, B.write_table
+    stored = [(f"p_{i}", "n", "c", None) for i in range(3)]
+    B.replace_dimension(spark.createDataFrame(stored, DIM_PRODUCT), path, DIM_PRODUCT)
+    more = spark.createDataFrame([*stored, ("p_9", "n", "c", None)], DIM_PRODUCT)
+
+    for allowed in (1, 1, 0, 2, 1, 0):
+        left = [allowed]
+
+        def failing(rows, where):
+            if not left[0]:  # as a stopped job leaves it: some files, no marker
+                rows.limit(1).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(where)
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            write(rows, where)
+
+        monkeypatch.setattr(B, "write_table", failing)
+        with pytest.raises(RuntimeError):
+            B.replace_dimension(more, path, DIM_PRODUCT)
+            B.replace_dimension(more, path, DIM_PRODUCT)
+        assert {r.sku for r in B.read_dimension(spark, path, DIM_PRODUCT).collect()} >= {"p_0", "p_1", "p_2"}
+    monkeypatch.setattr(B, "write_table", write)
+    B.replace_dimension(more, path, DIM_PRODUCT)
+    assert B.read_dimension(spark, path, DIM_PRODUCT).count() == 4
+
+
+def test_an_unreadable_mark_means_a_full_load(spark, target):
+    docs, users, products = inputs(spark)
+    B.full_load(spark, docs, users, products, target)
+    for name in os.listdir(Warehouse(target).run_state):
+        if name.endswith(".parquet"):
+            with open(f"{Warehouse(target).run_state}/{name}", "wb") as file:
+                file.write(b"damaged")
+        elif name.endswith(".crc"):
+            os.remove(f"{Warehouse(target).run_state}/{name}")
+    before = rows(read_fact(spark, Warehouse(target).fact_order))
+    result = B.resume_from_state(spark, docs, users, products, target)
+    assert result.metrics["orders_kept"] == 5
+    assert rows(read_fact(spark, Warehouse(target).fact_order)) == before

@@ -202,3 +202,19 @@ def test_values_too_large_for_the_warehouse_are_counted(spark):
             for r in conform_report("fact_order", fact_order_uncast(latest), FACT_ORDER).collect()}
     assert lost["qty"] == 2 and lost["amount"] == 1
     assert {r.order_id: r.qty for r in fact_order(latest).collect()} == {"o_1": None, "o_2": 1, "o_3": None}
+
+
+def test_accepted_forms(spark):
+    """Times without seconds, repeated keys (the last counts) and very large prices are valid."""
+    repeated = '{"order_id": "o_9", "order_id": "o_5", "user_id": "u_1", "created_at": "2025-03-03", "items": [{"sku": "p_1", "qty": 1, "price": 2}]}'
+    bodies = [
+        order("o_1", created="2025-03-03T08:00"), order("o_2", created="2025-03-03 08:00+02:00"),
+        order("o_3", created="2025-03-03T08:00Z"), order("o_4", items=[{"sku": "p_1", "qty": 1, "price": 10**19}]), repeated,
+    ]
+    parsed = parse_order_docs(docs_frame(spark, bodies))
+    assert rejected_orders(parsed).count() == 0
+    found = {r["order_id"]: r for r in normalize_orders(parsed).collect()}
+    hours = [found[k]["created_at"].astimezone(dt.timezone.utc).hour for k in ("o_1", "o_2", "o_3")]
+    assert hours == [8, 6, 8]
+    assert found["o_4"]["items"][0]["price"] == 10**19 and "o_5" in found
+    assert rejected_orders(parse_order_docs(docs_frame(spark, [order(created="2025-03-03T8:00"), order(created="2025-03-03T08")]))).count() == 2

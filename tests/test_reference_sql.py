@@ -47,7 +47,7 @@ def tables(request, data_dir):
         pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in ("order_docs", "user_lookup", "product_lookup"):
+    for t in ("order_docs", "user_lookup", "product_lookup", "user_deliveries"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 

@@ -9,10 +9,12 @@ import json
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from golden import SAMPLE_ORDERS
-from ordertide.operators.history import apply_delivery, empty_history, history_from_deliveries
+from ordertide.operators.history import apply_delivery, empty_history, fact_with_country, history_from_deliveries
+from ordertide.schemas import USER_DELIVERIES
 from ordertide.sources.http import fetch_with_retries, join_url, read_orders_http
 
 # Test transports are shipped to the Python workers by value.
@@ -68,37 +70,38 @@ def test_http_source_splits_arrays_into_records(spark):
     assert all(json.loads(r["body"])["order_id"].startswith("o_") for r in rows)
 
 
-def delivery(spark, rows, when):
-    df = spark.createDataFrame(rows, "user_id string, email string, created_at string, country string")
-    return df, when
-
-
-def test_history_incremental_equals_bulk(spark):
-    d1 = dt.datetime(2025, 1, 1)
-    d2 = dt.datetime(2025, 2, 1)
-    d3 = dt.datetime(2025, 3, 1)
-    rows1 = [("u_1", "a@example.com", "2024-01-01", "US"), ("u_2", None, "not available", "NA"),
-             ("u_3", "c@example.com", "2024-01-03", "MX")]
-    rows2 = [("u_1", "a@example.com", "2024-01-01", "CA"), ("u_2", None, "not available", "NA")]
-    rows3 = [("u_1", "a@example.com", "2024-01-01", "US"), ("u_2", None, "not available", "NA"),
-             ("u_3", "c@example.com", "2024-01-03", "MX"), ("u_3", "c@example.com", "2024-01-03", "BR")]
-    hist = empty_history(spark)
-    for rows, when in ((rows1, d1), (rows2, d2), (rows3, d3)):
-        df, _ = delivery(spark, rows, when)
-        hist = apply_delivery(hist, df, when)
-    got = sorted(map(repr, hist.collect()))
-    from pyspark.sql import functions as F
-
-    allrows = None
-    for rows, when in ((rows1, d1), (rows2, d2), (rows3, d3)):
-        df, _ = delivery(spark, rows, when)
-        df = df.withColumn("delivered_at", F.lit(when).cast("timestamp"))
-        allrows = df if allrows is None else allrows.unionByName(df)
-    bulk = sorted(map(repr, history_from_deliveries(allrows).collect()))
-    assert got == bulk
-    versions = {(r["user_id"], r["country"], r["valid_from"], r["valid_to"]) for r in hist.collect()}
+def deliveries(spark):
+    """Made-up deliveries: changes, changes taken back, repeated and missing users."""
+    rows = [
+        (1, 1, "u_1", "a@example.com", "2024-01-01", "US"), (2, 1, "u_2", None, "not available", "NA"),
+        (3, 1, "u_3", "c@example.com", "2024-01-03", "MX"), (4, 1, "u_3", "c@example.com", "2024-01-03", "CA"),
+        (5, 2, "u_1", "a@example.com", "2024-01-01", "CA"), (6, 2, "u_2", "", "yesterday", "null"),
+        (7, 3, "u_1", "a@example.com", "2024-01-01T00:00", "US"), (8, 3, "u_4", "D@example.com", None, "BR"),
+        (9, 4, "u_1", "a@example.com", "2024-01-01 00:00", "US"),
+    ]
+    rows = [(i, dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc), *rest) for i, month, *rest in rows]
+    return spark.createDataFrame(rows, USER_DELIVERIES)
+
+
+def test_history_one_by_one_at_once_and_twice_is_the_same(spark):
+    all_ = deliveries(spark)
+    at_once = sorted(map(repr, history_from_deliveries(all_).collect()))
+    stored = empty_history(spark)
+    for month in (1, 2, 3, 4, 4):
+        stored = apply_delivery(stored, all_.where(F.month("delivered_at") == month))
+    assert sorted(map(repr, stored.collect())) == at_once
+    versions = {(r.user_id, r.country, r.valid_from.month, r.valid_to and r.valid_to.month, r.is_current) for r in stored.collect()}
     assert versions == {
-        ("u_1", "US", d1, d2), ("u_1", "CA", d2, d3), ("u_1", "US", d3, None),
-        ("u_2", "UNKNOWN", d1, None),
-        ("u_3", "MX", d1, d2), ("u_3", "MX", d3, None), ("u_3", "BR", d3, None),
+        ("u_1", "US", 1, 2, False), ("u_1", "CA", 2, 3, False), ("u_1", "US", 3, None, True),
+        ("u_2", "UNKNOWN", 1, None, True), ("u_3", "CA", 1, None, True), ("u_4", "BR", 3, None, True),
     }
+
+
+def test_order_lines_keep_the_country_of_their_time(spark):
+    orders = [("o_1", "u_1", 1, 15), ("o_1", "u_1", 1, 15), ("o_2", "u_1", 2, 1), ("o_3", "u_4", 2, 9), ("o_4", "u_9", 2, 9)]
+    rows = [(o, u, "p", None, dt.datetime(2025, m, d, tzinfo=dt.timezone.utc)) for o, u, m, d in orders]
+    fact = spark.createDataFrame(rows, "order_id string, user_id string, sku string, line_total decimal(12,2), created_at timestamp")
+    found = fact_with_country(fact, history_from_deliveries(deliveries(spark))).collect()
+    assert sorted((r.order_id, str(r.country_at_order), str(r.country_now)) for r in found) == [
+        ("o_1", "US", "US"), ("o_1", "US", "US"), ("o_2", "CA", "US"), ("o_3", "None", "BR"), ("o_4", "None", "None"),
+    ]
