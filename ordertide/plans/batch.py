@@ -46,6 +46,7 @@ from ordertide.plans.sinks import (
     clear_fact_dates,
     stage,
     write_fact_partitions,
+    write_order_versions,
     write_quarantine,
     write_raw_archive,
     write_table,
@@ -352,6 +353,8 @@ def run_batch(
                 ],
             ),
         )
+        # File-by-file loads look up here which version of an order is stored.
+        write_order_versions(latest.withColumn("order_date", F.to_date("created_at")), wh.order_versions)
         got = observed(obs_fact, ["rows", "prices_defaulted"], max_created_at=None)
         metrics["rows_fact_order"] = got["rows"]
         metrics["prices_defaulted"] = got["prices_defaulted"]

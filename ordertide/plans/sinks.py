@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.schemas import FACT_ORDER, REJECTED_ORDERS, column_names
+from ordertide.schemas import FACT_ORDER, ORDER_VERSIONS, REJECTED_ORDERS, column_names
 
 
 def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
@@ -52,6 +52,18 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
     )
 
 
+def write_order_versions(versions: DataFrame, path: str) -> None:
+    """Replace the versions of all order dates in ``versions``; a busy date is split over tasks."""
+    (
+        versions.select(*column_names(ORDER_VERSIONS))
+        .repartitionByRange("order_date", "order_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_date")
+        .parquet(path)
+    )
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)

@@ -29,15 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ordertide.functions.timeparse import parse_instant
 from ordertide.operators.orders import LANDING_ORDER, latest_orders, parse_order_docs
@@ -65,6 +57,7 @@ from ordertide.plans.sinks import (
     clear_fact_dates,
     stage,
     write_fact_partitions,
+    write_order_versions,
     write_quarantine,
 )
 from ordertide.plans.warehouse import Warehouse, new_run_id
@@ -73,25 +66,14 @@ from ordertide.schemas import (
     DIM_USER,
     FACT_ORDER,
     ORDER_DOCS,
+    ORDER_VERSIONS,
+    QUARANTINE,
     REJECTED_ORDERS,
     column_names,
 )
 from ordertide.session import ensure_utc
 from ordertide.sources.curated import read_fact
 
-ORDER_VERSIONS = StructType(
-    [
-        StructField("order_id", StringType()),
-        StructField("user_id", StringType()),
-        StructField("created_at", TimestampType()),
-        StructField("received_at", TimestampType()),
-        StructField("source_file", StringType()),
-        StructField("line_no", IntegerType()),
-        StructField("doc_id", LongType()),
-        StructField("order_date", DateType()),
-    ]
-)
-
 PROCESSED_FILES = StructType(
     [
         StructField("source_file", StringType()),
@@ -148,9 +130,9 @@ def _replace_quarantine(spark: SparkSession, parsed: DataFrame, wh: Warehouse, r
         return 0
     try:
         stored = (
-            spark.read.option("basePath", wh.quarantine).parquet(wh.quarantine)
+            spark.read.schema(QUARANTINE).option("basePath", wh.quarantine).parquet(wh.quarantine)
             .where(F.col("received_month").isin(months))
-            .select(*column_names(REJECTED_ORDERS), "source_file", F.col("received_month").cast("string"))
+            .select(*column_names(REJECTED_ORDERS), "source_file", "received_month")
         )
     except AnalysisException as error:
         if not is_missing(error):
@@ -226,13 +208,13 @@ def _apply_batch(
     # with the batch's keys lets adaptive execution broadcast them when the
     # batch is small (its size is checked at run time), so the stored table
     # is filtered where it is scanned instead of being shuffled whole.
+    # A batch with a cutoff may have left an order's older lines on other dates.
     relevant = stored_versions.join(batch_latest.select("order_id"), "order_id", "left_semi")
-    candidates = batch_latest.join(
-        relevant.select("order_id", _key().alias("_stored_key"), F.col("order_date").alias("_old_date"),
-                        F.col("user_id").alias("_old_user")),
-        "order_id",
-        "left",
+    stored = relevant.groupBy("order_id").agg(
+        F.max(_key()).alias("_stored_key"), F.collect_set("order_date").alias("_old_dates"),
+        F.max_by("user_id", _key()).alias("_old_user"),
     )
+    candidates = batch_latest.join(stored, "order_id", "left")
     winners = stage(
         candidates.where(F.col("_stored_key").isNull() | (_key() > F.col("_stored_key"))),
         wh.staging(rid, "winners"),
@@ -246,7 +228,7 @@ def _apply_batch(
     new_lines = conform(fact_order_uncast(winners), FACT_ORDER)
     new_dates = {r[0] for r in new_lines.select("order_date").distinct().collect()}
     old_dates = {
-        r[0] for r in winners.where(F.col("_old_date").isNotNull()).select("_old_date").distinct().collect()
+        r[0] for r in winners.select(F.explode("_old_dates")).distinct().collect()
     }
     affected = sorted(new_dates | old_dates)
 
@@ -279,13 +261,7 @@ def _apply_batch(
     clear_fact_dates(spark, wh.fact_order, cleared)
     result.dates_rewritten = affected
     result.dates_cleared = cleared
-    (
-        versions.repartition("order_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_date")
-        .parquet(wh.order_versions)
-    )
+    write_order_versions(versions, wh.order_versions)
     return result
 
 

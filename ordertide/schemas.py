@@ -85,6 +85,25 @@ REJECTED_ORDERS = StructType(
     ]
 )
 
+# Quarantined records as stored, by month of landing.
+QUARANTINE = StructType(
+    [*REJECTED_ORDERS.fields, StructField("source_file", StringType()), StructField("received_month", StringType())]
+)
+
+# The stored version of each order, by order date.
+ORDER_VERSIONS = StructType(
+    [
+        StructField("order_id", StringType()),
+        StructField("user_id", StringType()),
+        StructField("created_at", TimestampType()),
+        StructField("received_at", TimestampType()),
+        StructField("source_file", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("doc_id", LongType()),
+        StructField("order_date", DateType()),
+    ]
+)
+
 RUN_STATE = StructType(
     [
         StructField("last_processed_date", DateType()),

@@ -13,6 +13,7 @@ from golden import SAMPLE_ORDERS, SAMPLE_PRODUCTS, SAMPLE_USERS, order
 from ordertide.operators import star as S
 from ordertide.operators.orders import latest_orders, normalize_orders, parse_order_docs
 from ordertide.plans import upsert as U
+from ordertide.plans.batch import full_load
 from ordertide.plans.warehouse import Warehouse
 from ordertide.schemas import DIM_PRODUCT, DIM_USER, ORDER_DOCS, REJECTED_ORDERS
 from ordertide.sources.curated import read_fact
@@ -57,6 +58,19 @@ def test_ingestion_with_a_restart_equals_one_batch_build(spark, target):
     assert U.processed_files(spark, target).count() == 2
 
 
+@pytest.mark.parametrize("rejects", [True, False])
+def test_ingestion_continues_a_full_load(spark, target, rejects):
+    """Later files replace the lines that the full load stored."""
+    docs = landed(spark) if rejects else landed(spark).where("body not like '%o_504%' and body not like '%o_509%'")
+    users, products = users_frame(spark, SAMPLE_USERS), products_frame(spark, SAMPLE_PRODUCTS)
+    full_load(spark, docs.where("source_file = 'landing/f1.json'"), users, products, target)
+    U.ingest_new_files(spark, docs, users, products, target, until=T0 + dt.timedelta(days=2))
+    latest = latest_orders(normalize_orders(parse_order_docs(docs)))
+    assert bag(read_fact(spark, Warehouse(target).fact_order)) == bag(S.fact_order(latest))
+    assert U.read_order_versions(spark, target).count() == latest.count()
+    assert spark.read.schema(REJECTED_ORDERS).parquet(Warehouse(target).quarantine).count() == 2 * rejects
+
+
 @pytest.mark.parametrize("stop_at", ["dim_user", "dim_product", "write_fact_partitions", "order_versions"])
 def test_a_batch_stopped_at_any_write_is_repaired_by_a_retry(spark, target, monkeypatch, stop_at):
     docs = landed(spark)
