@@ -13,6 +13,8 @@ as month 13) parses to NULL.  The result does not depend on the session zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,13 @@ INSTANT_PATTERN = (
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
-def parse_instant(text: Column) -> Column:
-    """Timestamp for text in an accepted form, else NULL."""
+def parse_instant(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Timestamp for text in an accepted form, else NULL.
+
+    ``formats`` are further accepted patterns such as ``dd/MM/yyyy HH:mm``.  The
+    whole text has to match; without a zone they are read in the session's zone,
+    which the loads pin to UTC.
+    """
     no_seconds = (F.length(text) > 10) & (F.substring(text, 17, 1) != ":")
     whole = F.when(no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6))).otherwise(text)
     with_zone = (
@@ -32,4 +39,5 @@ def parse_instant(text: Column) -> Column:
         .when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
         .otherwise(F.concat(whole, F.lit("Z")))
     )
-    return F.when(text.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))
+    known = F.when(text.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))
+    return F.coalesce(known, *(F.try_to_timestamp(text, F.lit(f)) for f in formats))

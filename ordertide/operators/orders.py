@@ -27,6 +27,8 @@ Everything here is a narrow, row-local projection (no shuffle) except
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,13 +64,14 @@ def _present(v: str) -> str:
     return f"({v} IS NOT NULL AND NOT is_variant_null({v}))"
 
 
-def parse_order_docs(docs: DataFrame) -> DataFrame:
+def parse_order_docs(docs: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Parse each landed record's body into typed order fields.
 
     Returns the landing columns plus ``body``, ``order_id``, ``user_id``,
     ``created_at_text``, ``created_at``, ``currency``, ``amount``, ``items``
     (array of ``struct<sku, qty, price, price_defaulted>``), ``promo_code``
-    and ``reject_reason`` (NULL for a valid record).
+    and ``reject_reason`` (NULL for a valid record).  ``formats`` are patterns of
+    ``created_at`` that are accepted besides the usual forms.
     """
     # Of a key that an object repeats, the last value counts.
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -114,7 +117,7 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
     )
     stage3 = stage2.withColumn("_it", item).drop("_items_s")
 
-    created_at = parse_instant(F.col("created_at_text"))
+    created_at = parse_instant(F.col("created_at_text"), formats)
     n_items = F.size(F.col("_items_v"))
     # An item value that cannot be used: not an object, a qty that is not a
     # whole number, or a price that is neither a number nor numeric text.
@@ -192,7 +195,7 @@ def parse_order_docs(docs: DataFrame) -> DataFrame:
 def rejected_orders(parsed: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected record with its reason."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "doc_id", "order_id", "reject_reason", "body", "received_at", "source_file"
+        "doc_id", "order_id", "reject_reason", "body", "received_at", "source_file", "line_no"
     )
 
 

@@ -223,7 +223,7 @@ def write_dimension(
     return obs
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last write to a table finished."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
@@ -237,7 +237,7 @@ def _next(path: str) -> str:
 
 def read_dimension(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored dimension, or its complete copy if the last write was cut short."""
-    if not _complete(spark, path) and _complete(spark, _next(path)):
+    if not is_complete(spark, path) and is_complete(spark, _next(path)):
         path = _next(path)
     return read_or_empty(spark, path, schema)
 
@@ -250,7 +250,7 @@ def replace_dimension(rows: DataFrame, path: str, schema: StructType) -> None:
     then can the copy be written anew, however often writes have failed.
     """
     spark = rows.sparkSession
-    if not _complete(spark, path) and _complete(spark, _next(path)):
+    if not is_complete(spark, path) and is_complete(spark, _next(path)):
         write_table(spark.read.schema(schema).parquet(_next(path)), path)
     write_table(rows, _next(path))
     write_table(spark.read.schema(schema).parquet(_next(path)), path)
@@ -372,12 +372,7 @@ def run_batch(
         metrics.update(rows_dim_user=0, rows_dim_product=0, rows_fact_order=0, prices_defaulted=0)
 
     # 4. State, only after every write succeeded, and only with fact rows.
-    finished = dt.datetime.now(dt.timezone.utc)
-    if result.high_water is not None:
-        append_rows(
-            spark.createDataFrame([(result.high_water, finished, result.run_id)], RUN_STATE),
-            wh.run_state,
-        )
+    record_high_water(spark, wh, result.high_water, result.run_id)
     done("state")
 
     result.metrics = {k: int(v) for k, v in metrics.items()}
@@ -392,6 +387,13 @@ def run_batch(
     return result
 
 
+def record_high_water(spark: SparkSession, wh: Warehouse, day: dt.date | None, run_id: str) -> None:
+    """Store the last order date of a finished run; a run without orders has none."""
+    if day is not None:
+        finished = dt.datetime.now(dt.timezone.utc)
+        append_rows(spark.createDataFrame([(day, finished, run_id)], RUN_STATE), wh.run_state)
+
+
 def _utc_date(ts: dt.datetime) -> dt.date:
     if ts.tzinfo is not None:
         ts = ts.astimezone(dt.timezone.utc)

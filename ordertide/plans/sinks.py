@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.schemas import FACT_ORDER, ORDER_VERSIONS, REJECTED_ORDERS, column_names
+from ordertide.schemas import FACT_ORDER, ORDER_VERSIONS, QUARANTINE, column_names
 
 
 def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
@@ -33,32 +33,37 @@ def write_raw_archive(docs: DataFrame, raw_path: str, run_id: str) -> None:
     docs.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/run_id={run_id}")
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
+def overwrite_mode(whole: bool) -> str:
+    """How a partitioned write replaces: the whole table, or the partitions it has rows for."""
+    return "static" if whole else "dynamic"
+
+
+def write_quarantine(rejects: DataFrame, path: str, whole: bool = False) -> None:
     """Replace the quarantine of the landing months present in ``rejects``.
 
     Rejects are stored by landing month (``received_month=yyyy-MM``).  They
     are rebalanced by month: adaptive execution splits a month by its size, so
     a feed that suddenly sends mostly bad records does not land in one task,
-    and a small month is one file.
+    and a small month is one file.  ``whole`` also drops all other months.
     """
     (
-        rejects.select(*column_names(REJECTED_ORDERS), "source_file")
-        .withColumn("received_month", F.date_format("received_at", "yyyy-MM"))
+        rejects.withColumn("received_month", F.date_format("received_at", "yyyy-MM"))
+        .select(*column_names(QUARANTINE))
         .hint("rebalance", "received_month")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite_mode(whole))
         .partitionBy("received_month")
         .parquet(path)
     )
 
 
-def write_order_versions(versions: DataFrame, path: str) -> None:
+def write_order_versions(versions: DataFrame, path: str, whole: bool = False) -> None:
     """Replace the versions of all order dates in ``versions``; a busy date is split over tasks."""
     (
         versions.select(*column_names(ORDER_VERSIONS))
         .repartitionByRange("order_date", "order_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite_mode(whole))
         .partitionBy("order_date")
         .parquet(path)
     )
@@ -84,9 +89,12 @@ def stage(df: DataFrame, path: str, schema: StructType | None = None) -> DataFra
 
 
 def write_fact_partitions(
-    fact: DataFrame, path: str, observation: tuple[Observation, list[Column]] | None = None
+    fact: DataFrame,
+    path: str,
+    observation: tuple[Observation, list[Column]] | None = None,
+    whole: bool = False,
 ) -> None:
-    """Replace the fact's dates present in ``fact``; other dates are untouched.
+    """Replace the fact's dates present in ``fact``; other dates are untouched, or dropped with ``whole``.
 
     ``observation`` collects metrics while writing; it is attached above the
     range exchange, so the partitioner's sampling pass does not count rows.
@@ -97,42 +105,41 @@ def write_fact_partitions(
     (
         ranged.select(*column_names(FACT_ORDER))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite_mode(whole))
         .partitionBy("order_date")
         .parquet(path)
     )
 
 
 def clear_fact_dates(spark: SparkSession, path: str, dates: Iterable[dt.date]) -> None:
-    """Empty the given date partitions of the fact stored at ``path``.
+    """Empty the given date partitions of the fact stored at ``path``."""
+    clear_partitions(spark, path, FACT_ORDER, "order_date", [f"DATE'{d.isoformat()}'" for d in sorted(set(dates))])
+
+
+def clear_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable[str]
+) -> None:
+    """Empty the partitions of a stored table whose ``column`` has these values (SQL literals).
 
-    A dynamic overwrite cannot empty a date (it only replaces dates it
-    writes), so each date is overwritten statically with no rows through a
+    A dynamic overwrite cannot empty a partition (it only replaces those it
+    writes), so each one is overwritten statically with no rows through a
     temporary external table over the same folder.  Dropping that table
     keeps the data.
     """
-    dates = sorted(set(dates))
-    if not dates:
+    values = list(values)
+    if not values:
         return
-    name = f"ordertide_fact_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_ORDER.fields if f.name != "order_date"
-    )
+    name = f"ordertide_{column}_{uuid.uuid4().hex[:12]}"
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    own = types.pop(column)
     spark.sql(
-        f"CREATE TABLE {name} ({cols}, order_date date) USING parquet "
-        f"PARTITIONED BY (order_date) LOCATION '{path}'"
+        f"CREATE TABLE {name} ({', '.join(f'`{c}` {t}' for c, t in types.items())}, {column} {own}) "
+        f"USING parquet PARTITIONED BY ({column}) LOCATION '{path}'"
     )
     try:
-        empty = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in FACT_ORDER.fields
-            if f.name != "order_date"
-        )
-        for d in dates:
-            spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION (order_date = DATE'{d.isoformat()}') "
-                f"SELECT {empty} WHERE false"
-            )
+        empty = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in types.items())
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = {value}) SELECT {empty} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -156,3 +163,12 @@ def drop_run_staging(spark: SparkSession, staging_root: str) -> None:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path):
         fs.delete(path, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in a folder, by name; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(folder) if s.isDirectory())

@@ -24,6 +24,7 @@ last, so a batch interrupted at any point is simply applied again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -55,10 +56,12 @@ from ordertide.plans.sinks import (
     append_rows,
     drop_run_staging,
     clear_fact_dates,
+    clear_partitions,
     stage,
     write_fact_partitions,
     write_order_versions,
     write_quarantine,
+    write_raw_archive,
 )
 from ordertide.plans.warehouse import Warehouse, new_run_id
 from ordertide.schemas import (
@@ -68,7 +71,6 @@ from ordertide.schemas import (
     ORDER_DOCS,
     ORDER_VERSIONS,
     QUARANTINE,
-    REJECTED_ORDERS,
     column_names,
 )
 from ordertide.session import ensure_utc
@@ -115,39 +117,47 @@ def read_order_versions(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], ORDER_VERSIONS)
 
 
-def _replace_quarantine(spark: SparkSession, parsed: DataFrame, wh: Warehouse, run_id: str) -> int:
-    """Replace the batch's records in the quarantine months they land in.
-
-    Stored rejects of those months that are not records of this batch are
-    kept, so applying a batch twice leaves one copy.
-    """
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        *column_names(REJECTED_ORDERS), "source_file",
-        F.date_format("received_at", "yyyy-MM").alias("received_month"),
-    )
-    months = [r[0] for r in parsed.select(F.date_format("received_at", "yyyy-MM")).distinct().collect()]
-    if not months:
-        return 0
+def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The stored quarantine, or no rows if there is none."""
     try:
-        stored = (
+        return (
             spark.read.schema(QUARANTINE).option("basePath", wh.quarantine).parquet(wh.quarantine)
-            .where(F.col("received_month").isin(months))
-            .select(*column_names(REJECTED_ORDERS), "source_file", "received_month")
+            .select(*column_names(QUARANTINE))
         )
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        stored = None
-    merged = rejects
-    if stored is not None:
-        kept = stored.join(parsed.select("doc_id"), "doc_id", "left_anti")
-        merged = kept.unionByName(rejects)
-    staged = stage(merged, wh.staging(run_id, "quarantine"))
-    n = rejects.count()
-    if staged.limit(1).count() == 0:
-        return n
-    write_quarantine(staged.drop("received_month"), wh.quarantine)
-    return n
+        return spark.createDataFrame([], QUARANTINE)
+
+
+def _replace_quarantine(spark: SparkSession, parsed: DataFrame, wh: Warehouse, run_id: str) -> int:
+    """Replace the batch's records in the quarantine months they land in.
+
+    Stored rejects of those months that are not records of this batch are
+    kept, so applying a batch twice leaves one copy.
+    """
+    month = F.date_format("received_at", "yyyy-MM")
+    rejects = parsed.where(F.col("reject_reason").isNotNull()).withColumn("received_month", month)
+    months = [r[0] for r in parsed.select(month).distinct().collect()]
+    stored = read_quarantine(spark, wh).where(F.col("received_month").isin(months)).alias("s")
+    batch = parsed.select("doc_id", "source_file").alias("b")
+    same = F.expr("s.doc_id <=> b.doc_id AND s.source_file <=> b.source_file")
+    merged = stored.join(batch, same, "left_anti").unionByName(rejects.select(*column_names(QUARANTINE)))
+    rewrite_quarantine(spark, merged, months, wh, run_id)
+    return rejects.count()
+
+
+def rewrite_quarantine(
+    spark: SparkSession, rows: DataFrame, months: list[str], wh: Warehouse, run_id: str
+) -> None:
+    """Make ``rows`` all that the quarantine holds of these landing months."""
+    staged = stage(rows, wh.staging(run_id, "quarantine"), QUARANTINE)
+    left = {r[0] for r in staged.select("received_month").distinct().collect()}
+    if left:
+        write_quarantine(staged, wh.quarantine)
+    stored = read_quarantine(spark, wh).where(F.col("received_month").isin(months))
+    emptied = {r[0] for r in stored.select("received_month").distinct().collect()} - left
+    clear_partitions(spark, wh.quarantine, QUARANTINE, "received_month", [f"'{m}'" for m in sorted(emptied)])
 
 
 def upsert_batch(
@@ -160,56 +170,57 @@ def upsert_batch(
     exact_dimensions: bool = False,
     run_id: str | None = None,
     drop_staging: bool = True,
-) -> UpsertResult:
-    """Apply one batch of landed records (see :func:`_apply_batch`); the run's
-    staging folder is removed once the batch is applied."""
-    result = _apply_batch(
-        spark, docs, user_lookup, product_lookup, target,
-        exact_dimensions=exact_dimensions, run_id=run_id or new_run_id(),
-    )
-    if drop_staging:
-        drop_run_staging(spark, Warehouse(target).run_staging(result.run_id))
-    return result
-
-
-def _apply_batch(
-    spark: SparkSession,
-    docs: DataFrame,
-    user_lookup: DataFrame,
-    product_lookup: DataFrame,
-    target: str,
-    *,
-    exact_dimensions: bool,
-    run_id: str,
+    archive: bool = True,
+    formats: Sequence[str] = (),
 ) -> UpsertResult:
     """Apply one batch of landed records to the warehouse at ``target``.
 
+    The records are archived first, unless they come from the warehouse itself
+    (``archive=False``).  The quarantine is replaced last: a record that has
+    been rejected before leaves it only once its lines are stored.
+
     With ``exact_dimensions`` the dimensions are kept equal to a full build
     over all records applied so far (first order times recomputed from the
     current versions, skus kept while they have lines); otherwise each
-    batch's dimensions are merged by key into the stored ones.
+    batch's dimensions are merged by key into the stored ones.  ``formats`` are
+    further accepted patterns of ``created_at``.
     """
     ensure_utc(spark)
     wh = Warehouse(target)
-    result = UpsertResult(run_id=run_id)
-    rid = result.run_id
-
-    parsed = stage(
-        parse_order_docs(docs.select(*column_names(ORDER_DOCS))), wh.staging(rid, "parsed")
-    )
+    result = UpsertResult(run_id=run_id or new_run_id())
+    parsed = parse_order_docs(docs.select(*column_names(ORDER_DOCS)), formats)
+    if archive:
+        write_raw_archive(parsed, wh.raw, result.run_id)
+        parsed = spark.read.schema(parsed.schema).parquet(f"{wh.raw}/run_id={result.run_id}")
+    else:
+        parsed = stage(parsed, wh.staging(result.run_id, "parsed"))
     result.records = parsed.count()
-    if result.records == 0:
-        return result
-    result.rejected = _replace_quarantine(spark, parsed, wh, rid)
+    if result.records:
+        _apply_orders(spark, parsed, user_lookup, product_lookup, wh, exact_dimensions, result)
+        result.rejected = _replace_quarantine(spark, parsed, wh, result.run_id)
+    if drop_staging:
+        drop_run_staging(spark, wh.run_staging(result.run_id))
+    return result
+
 
+def _apply_orders(
+    spark: SparkSession,
+    parsed: DataFrame,
+    user_lookup: DataFrame,
+    product_lookup: DataFrame,
+    wh: Warehouse,
+    exact_dimensions: bool,
+    result: UpsertResult,
+) -> None:
+    """Store the batch's orders that are newer than their stored versions."""
+    rid = result.run_id
     batch_latest = latest_orders(parsed.where(F.col("reject_reason").isNull()))
-    stored_versions = read_order_versions(spark, target)
     # Only the stored versions of this batch's orders matter.  A semi join
     # with the batch's keys lets adaptive execution broadcast them when the
     # batch is small (its size is checked at run time), so the stored table
     # is filtered where it is scanned instead of being shuffled whole.
     # A batch with a cutoff may have left an order's older lines on other dates.
-    relevant = stored_versions.join(batch_latest.select("order_id"), "order_id", "left_semi")
+    relevant = read_order_versions(spark, wh.root).join(batch_latest.select("order_id"), "order_id", "left_semi")
     stored = relevant.groupBy("order_id").agg(
         F.max(_key()).alias("_stored_key"), F.collect_set("order_date").alias("_old_dates"),
         F.max_by("user_id", _key()).alias("_old_user"),
@@ -223,46 +234,62 @@ def _apply_batch(
         _merge_dimensions(spark, wh, rid, batch_latest, user_lookup, product_lookup)
     result.winners = winners.count()
     if result.winners == 0:
-        return result
+        return
+    lookups = (user_lookup, product_lookup) if exact_dimensions else None
+    old_dates = {r[0] for r in winners.select(F.explode("_old_dates")).distinct().collect()}
+    users = winners.select(F.explode(F.array("user_id", "_old_user")).alias("user_id"))
+    result.dates_rewritten, result.dates_cleared = replace_orders(
+        spark, wh, rid, winners.select("order_id"), winners, old_dates, users, lookups
+    )
 
-    new_lines = conform(fact_order_uncast(winners), FACT_ORDER)
-    new_dates = {r[0] for r in new_lines.select("order_date").distinct().collect()}
-    old_dates = {
-        r[0] for r in winners.select(F.explode("_old_dates")).distinct().collect()
-    }
-    affected = sorted(new_dates | old_dates)
 
-    # Fact: rewrite the affected dates from their stored rows without the
-    # winners' orders, plus the winners' lines.
+def replace_orders(
+    spark: SparkSession,
+    wh: Warehouse,
+    rid: str,
+    orders: DataFrame,
+    versions: DataFrame,
+    old_dates: set[dt.date],
+    users: DataFrame,
+    lookups: tuple[DataFrame, DataFrame] | None,
+) -> tuple[list[dt.date], list[dt.date]]:
+    """Replace all that is stored of ``orders`` (``order_id``) by these ``versions`` of them.
+
+    An order without a version loses its lines.  ``old_dates`` are the dates
+    with stored lines of these orders, and ``users`` all users who have or had
+    one of them.  With the user and product ``lookups`` both dimensions follow
+    exactly.  Returns the dates rewritten, and those of them left without lines.
+    """
+    new_lines = conform(fact_order_uncast(versions), FACT_ORDER)
+    new_versions = versions.withColumn("order_date", F.to_date("created_at")).select(*column_names(ORDER_VERSIONS))
+    affected = sorted(old_dates | {r[0] for r in new_versions.select("order_date").distinct().collect()})
+
+    # Fact: rewrite the affected dates from their stored rows without these
+    # orders, plus the new versions' lines.
     stored_fact = read_fact_or_empty(spark, wh.fact_order).where(F.col("order_date").isin(affected))
-    kept = stored_fact.join(winners.select("order_id"), "order_id", "left_anti")
+    kept = stored_fact.join(orders, "order_id", "left_anti")
     rewritten = stage(kept.unionByName(new_lines), wh.staging(rid, "fact"), FACT_ORDER)
     present = {r[0] for r in rewritten.select("order_date").distinct().collect()}
-    # Current versions: replace the winners' entries.
-    new_versions = winners.select(
-        "order_id", "user_id", *_VERSION_KEY, F.to_date("created_at").alias("order_date")
-    ).select(*column_names(ORDER_VERSIONS))
-    version_dates = sorted({*affected, *[r[0] for r in new_versions.select("order_date").distinct().collect()]})
-    stored_in_dates = stored_versions.where(F.col("order_date").isin(version_dates))
-    versions = stage(
-        stored_in_dates.join(winners.select("order_id"), "order_id", "left_anti").unionByName(new_versions),
-        wh.staging(rid, "order_versions"),
-        ORDER_VERSIONS,
+    stored_versions = read_order_versions(spark, wh.root)
+    current = stored_versions.join(orders, "order_id", "left_anti").unionByName(new_versions)
+    in_dates = stage(
+        current.where(F.col("order_date").isin(affected)), wh.staging(rid, "order_versions"), ORDER_VERSIONS
     )
     # A batch counts as applied once its versions are stored, so they come last:
-    # a run that stops before finds the same winners again and repeats the rest.
-    if exact_dimensions:
-        current = stored_versions.join(winners.select("order_id"), "order_id", "left_anti").unionByName(
-            new_versions
-        )
-        _exact_dimensions(spark, wh, rid, winners, new_lines, current, user_lookup, product_lookup)
+    # a run that stops before finds the same orders again and repeats the rest.
+    if lookups is not None:
+        _exact_dimensions(spark, wh, rid, orders, users, new_lines, current, *lookups)
     write_fact_partitions(rewritten, wh.fact_order)
     cleared = [d for d in affected if d not in present]
     clear_fact_dates(spark, wh.fact_order, cleared)
-    result.dates_rewritten = affected
-    result.dates_cleared = cleared
-    write_order_versions(versions, wh.order_versions)
-    return result
+    with_versions = {r[0] for r in in_dates.select("order_date").distinct().collect()}
+    stored_dates = {r[0] for r in stored_versions.where(F.col("order_date").isin(affected)).select("order_date").distinct().collect()}
+    write_order_versions(in_dates, wh.order_versions)
+    clear_partitions(
+        spark, wh.order_versions, ORDER_VERSIONS, "order_date",
+        [f"DATE'{d.isoformat()}'" for d in sorted(stored_dates - with_versions)],
+    )
+    return affected, cleared
 
 
 def _merge_dimensions(
@@ -301,7 +328,8 @@ def _exact_dimensions(
     spark: SparkSession,
     wh: Warehouse,
     rid: str,
-    winners: DataFrame,
+    orders: DataFrame,
+    users: DataFrame,
     new_lines: DataFrame,
     current: DataFrame,
     user_lookup: DataFrame,
@@ -313,9 +341,7 @@ def _exact_dimensions(
     still known.
     """
     # Users whose set of current orders changed: recompute their first order.
-    users = winners.select("user_id").unionByName(
-        winners.where(F.col("_old_user").isNotNull()).select(F.col("_old_user").alias("user_id"))
-    ).distinct()
+    users = users.where(F.col("user_id").isNotNull()).distinct()
     firsts = first_orders(current.join(users, "user_id", "left_semi"))
     looked = firsts.join(lookup_users(user_lookup), "user_id", "left").select(
         "user_id",
@@ -333,11 +359,11 @@ def _exact_dimensions(
 
     # Skus of old and new lines of these orders: they stay while any line has them.
     fact = read_fact_or_empty(spark, wh.fact_order).select("order_id", "sku")
-    replaced = fact.join(winners.select("order_id"), "order_id", "left_semi")
+    replaced = fact.join(orders, "order_id", "left_semi")
     changed = stage(
         replaced.select("sku").unionByName(new_lines.select("sku")).distinct(), wh.staging(rid, "skus")
     )
-    others = fact.join(winners.select("order_id"), "order_id", "left_anti")
+    others = fact.join(orders, "order_id", "left_anti")
     live = (
         others.select("sku").unionByName(new_lines.select("sku")).join(changed, "sku", "left_semi").distinct()
     )

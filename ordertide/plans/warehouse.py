@@ -13,6 +13,7 @@
     <target>/state/processed_files/           landing files already ingested
     <target>/state/order_versions/            current version of each order
     <target>/staging/<run_id>/...             per-run intermediate tables
+    <target>/raw_copies/<run_id>/             an archived run while it is rewritten
 
 All paths are plain folders of Parquet files, so the target may live on any
 Hadoop-compatible shared file system.
@@ -72,6 +73,17 @@ class Warehouse:
     def order_versions(self) -> str:
         return self._p("state", "order_versions")
 
+    @property
+    def archive_copies(self) -> str:
+        return self._p("raw_copies")
+
+    def archive_copy(self, run_id: str) -> str:
+        return self._p("raw_copies", run_id)
+
+    @property
+    def staging_root(self) -> str:
+        return self._p("staging")
+
     def staging(self, run_id: str, name: str) -> str:
         return self._p("staging", run_id, name)
 

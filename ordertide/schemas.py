@@ -87,7 +87,12 @@ REJECTED_ORDERS = StructType(
 
 # Quarantined records as stored, by month of landing.
 QUARANTINE = StructType(
-    [*REJECTED_ORDERS.fields, StructField("source_file", StringType()), StructField("received_month", StringType())]
+    [
+        *REJECTED_ORDERS.fields,
+        StructField("source_file", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("received_month", StringType()),
+    ]
 )
 
 # The stored version of each order, by order date.
