@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -63,7 +64,7 @@ from ordertide.schemas import (
 )
 from ordertide.session import ensure_utc
 from ordertide.sources.curated import read_fact
-from ordertide.sources.files import spread
+from ordertide.sources.files import read_orders_json_array, spread
 
 # Steps of a run, in the order they write.
 STEPS = ("archive", "quarantine", "dimensions", "fact", "state", "metrics")
@@ -412,6 +413,31 @@ def full_load(
     return run_batch(spark, docs, user_lookup, product_lookup, target, **kwargs)
 
 
+def full_load_arrays(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    user_lookup: DataFrame,
+    product_lookup: DataFrame,
+    target: str,
+    **kwargs,
+) -> RunResult:
+    """Full load from landing files that each hold one JSON array of orders.
+
+    All files are read to their ends first: a missing one, or one that isn't a
+    single complete array, fails the run before anything is written.  All
+    elements count as received at the start of the run, so that among equal
+    versions of an order the later file wins, and in a file the later element.
+    """
+    started = dt.datetime.now(dt.timezone.utc)
+    # Spark's text reader passes over files without a byte.
+    texts = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    if texts.count() < len(texts.inputFiles()):
+        raise ValueError("not a JSON array of orders: a file is empty")
+    docs = read_orders_json_array(spark, paths).withColumn("received_at", F.lit(started))
+    docs.write.format("noop").mode("overwrite").save()
+    return full_load(spark, docs, user_lookup, product_lookup, target, **kwargs)
+
+
 def incremental_load(
     spark: SparkSession,
     docs: DataFrame,

@@ -7,6 +7,8 @@ operator sees one shape, whatever the feed format.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -107,7 +109,7 @@ def read_orders_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_orders_json_array(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_json_array(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Landed records from files that each hold one JSON array of orders.
 
     Each file is read whole and split into one record per array element
@@ -116,7 +118,7 @@ def read_orders_json_array(spark: SparkSession, path: str) -> DataFrame:
     read.  An array file cannot be split, so it must fit in one task; prefer
     JSON Lines for large feeds.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path if isinstance(path, str) else list(path), wholetext=True).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -129,12 +131,16 @@ def explode_json_arrays(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``source_file``, ``received_at`` and ``value``.  Elements
     are kept as JSON text, unparsed, so one bad element never hides the rest;
-    a text that is not a JSON array fails the job.
+    a text that is not exactly one complete JSON array fails the job.
     """
+    # Inside an outer array, a text that is cut off or goes on behind its end is
+    # no longer valid, or is more than one element.
+    elements = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]")))
+    whole = F.col("value").rlike(r"^\s*\[") & (elements == 1)
     split = texts.select(
         "source_file",
         "received_at",
-        F.from_json("value", "array<string>").alias("_records"),
+        F.when(whole, F.from_json("value", "array<string>")).alias("_records"),
     ).select(
         "source_file",
         "received_at",
