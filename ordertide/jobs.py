@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.money import to_cents
 from ordertide.operators import behaviour as V
 from ordertide.operators import history as H
 from ordertide.operators import orders as O
@@ -26,9 +25,20 @@ from ordertide.operators import star as S
 from ordertide.plans import batch as B
 from ordertide.plans.profile import rows_per_partition as _rows_per_partition
 from ordertide.plans.profile import table_summary as _table_summary
-from ordertide.plans.sinks import stage
+from ordertide.plans.sinks import stage, write_quarantine
 from ordertide.plans.warehouse import Warehouse, new_run_id
-from ordertide.schemas import DIM_PRODUCT, DIM_USER, FACT_ORDER, RUN_STATE, PRODUCT_LOOKUP, USER_DELIVERIES, USER_LOOKUP
+from ordertide.schemas import (
+    DIM_PRODUCT,
+    DIM_USER,
+    FACT_ORDER,
+    ORDER_DOCS,
+    PRODUCT_LOOKUP,
+    REJECTED_ORDERS,
+    RUN_STATE,
+    USER_DELIVERIES,
+    USER_LOOKUP,
+    column_names,
+)
 from ordertide.session import checkpoint_root, ensure_utc
 from ordertide.sources.curated import read_fact, scan_fact_day as _scan_fact_day
 from ordertide.sources.files import read_order_docs, read_table
@@ -104,16 +114,24 @@ def shared_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     return stage(latest_orders(spark, input_dir), path)
 
 
-def latest_order_headers(spark: SparkSession, input_dir: str) -> DataFrame:
+def normalize_order_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Valid order records, typed and with defaults, without where they landed."""
+    return normalize_orders(spark, input_dir).select(
+        "doc_id", "order_id", "user_id", "amount", "currency", "created_at", "items", "promo_code"
+    )
+
+
+def rejected_order_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The quarantine as stored: every rejected record with the first check that it failed."""
+    quarantine = Warehouse(fresh_target(spark, "rejected_order_records")).quarantine
+    write_quarantine(O.rejected_orders(parsed_orders(spark, input_dir)), quarantine)
+    return B.read_or_empty(spark, quarantine, REJECTED_ORDERS).select("doc_id", "order_id", "reject_reason", "body")
+
+
+def latest_order_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Latest versions without their items: one row per order."""
     return latest_orders(spark, input_dir).select(
-        "order_id",
-        "user_id",
-        to_cents(F.col("amount")).alias("amount"),
-        "currency",
-        "created_at",
-        "promo_code",
-        "doc_id",
+        "doc_id", "order_id", "user_id", "amount", "currency", "created_at", "promo_code"
     )
 
 
@@ -352,9 +370,8 @@ def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     return V.cohort_retention(latest_orders(spark, input_dir))
 
 
-def archive_raw_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw archive of a full load: every landed record, before any filter."""
-    target, result = _full_load_into(spark, input_dir, "archive_raw_orders")
-    from ordertide.schemas import ORDER_DOCS
-
-    return spark.read.schema(ORDER_DOCS).parquet(f"{Warehouse(target).raw}/run_id={result.run_id}")
+def archive_raw_order_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw archive of a full load: every landed record, before any filter, with the id of its run."""
+    target, result = _full_load_into(spark, input_dir, "archive_raw_order_records")
+    archived = spark.read.schema(ORDER_DOCS).parquet(f"{Warehouse(target).raw}/run_id={result.run_id}")
+    return archived.select(F.lit(result.run_id).alias("run_id"), *column_names(ORDER_DOCS))

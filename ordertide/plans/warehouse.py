@@ -14,6 +14,7 @@
     <target>/state/order_versions/            current version of each order
     <target>/staging/<run_id>/...             per-run intermediate tables
     <target>/raw_copies/<run_id>/             an archived run while it is rewritten
+    <target>/rejected_rows/<table>/           curated rows that the last database load refused
 
 All paths are plain folders of Parquet files, so the target may live on any
 Hadoop-compatible shared file system.
@@ -80,6 +81,9 @@ class Warehouse:
     def archive_copy(self, run_id: str) -> str:
         return self._p("raw_copies", run_id)
 
+    def rejected_rows(self, table: str) -> str:
+        return self._p("rejected_rows", table)
+
     @property
     def staging_root(self) -> str:
         return self._p("staging")

@@ -51,7 +51,7 @@ def test_quantiles_follow_the_rank_rule(spark, sf):
     latest = jobs.latest_orders(spark, sf)
     got = K.approx_order_value_quantiles(latest).collect()
     amounts = {}
-    for r in jobs.latest_order_headers(spark, sf).where("amount IS NOT NULL").collect():
+    for r in jobs.latest_order_records(spark, sf).where("amount IS NOT NULL").collect():
         amounts.setdefault(r["created_at"].strftime("%Y-%m"), []).append(float(r["amount"]))
     assert {r["month"] for r in got} == set(amounts)
     for r in got:

@@ -13,7 +13,6 @@ from ordertide.sql import reference_queries
 
 QUERIES = reference_queries()
 JOBS = {name: getattr(jobs, name) for name in QUERIES if hasattr(jobs, name)}
-JOBS["latest_orders"] = jobs.latest_order_headers
 # Ordered reports are compared as ordered lists; the rest as multisets.
 ORDERED = {"daily_sales", "daily_sales_trend", "product_sales_by_category", "top_products", "top_skus_by_units",
            "orders_by_month", "fact_preview", "country_sales"}
