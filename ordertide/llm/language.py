@@ -232,10 +232,11 @@ def in_known_language(
     @F.pandas_udf("double")
     def per_byte(texts: pd.Series, halves: pd.Series) -> pd.Series:
         bits, size = lengths(texts, halves)
-        return pd.Series(np.round(bits / np.maximum(size, 1), 2))
+        return pd.Series(np.where(bits > 0, np.round(bits / np.maximum(size, 1), 2), np.nan))
 
     some = documents.where(F.col(lang_col).isNotNull() & (F.pmod(F.shiftright(hashed, 1), F.lit(5)) == 0))
-    coded = some.select(per_byte(text_col, half).alias("b")).where("b > 0")
+    # Texts that weren't coded are null here: a filter on the result would code every text twice.
+    coded = some.select(per_byte(text_col, half).alias("b"))
     usual = coded.agg(F.percentile("b", F.lit(USUAL))).first()[0]
     most = float("inf") if usual is None else FARTHEST * usual
 
