@@ -52,6 +52,9 @@ ROLES = set(
     "respond share sharing social related recommended widget form search pagination pager toolbar "
     "masthead topbar copyright legal disclaimer complementary contentinfo".split()
 )
+#: Words that turn a name such as ``has-sidebar``, ``comments-open`` or ``tag-cookies`` into a
+#: property or a topic of what holds the text.
+PROPERTIES = set("has no with without open closed enabled disabled layout category tag topic".split())
 BLOCKS = set(
     "html body div p article main section header h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody "
     "tfoot tr td th caption blockquote pre figure figcaption address hr fieldset details summary center".split()
@@ -65,6 +68,12 @@ CLOSES = {
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names_role(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that an element stands around the article."""
+    words = ({w.lower() for w in _PART.findall(name)} for name in names.split())
+    return any(w & ROLES and not w & PROPERTIES for w in words)
+
+
 class _Page(HTMLParser):
     """Text blocks of one page: (style node, text, characters in links, inside an article)."""
 
@@ -118,7 +127,7 @@ class _Page(HTMLParser):
             or (tag == "header" and not article)
             or "hidden" in attrs
             or bool(re.search(r"display\s*:\s*none", attrs.get("style", "")))
-            or (tag not in ("html", "body") and any(w.lower() in ROLES for w in _PART.findall(said)))
+            or (tag not in ("html", "body") and _names_role(said))
         )
         if dropped and not self._open[-1][2]:
             self._flush()

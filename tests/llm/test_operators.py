@@ -232,6 +232,19 @@ def test_main_text_of_pages(spark):
     assert all(found[10 + k].endswith(f"{k} <") and "Same" not in found[10 + k] for k in range(12))
 
 
+def test_names_that_only_mention_a_sidebar_or_comments_keep_the_article():
+    """The pages are made up for the test."""
+    kept = [
+        '<div class="site has-sidebar"><article>{}</article></div>',
+        '<article class="post comments-open tag-cookies">{}</article>',
+        '<div id="layout-no-sidebar"><main>{}</main></div>',
+    ]
+    for page in kept:
+        assert [b[1] for b in main_text.page_blocks(page.format("<p>Tea is ready.</p>"))] == ["Tea is ready."]
+    for name in ("sidebar", "post-comments", "userComments", "has-image sidebar", "cookie-notice"):
+        assert not main_text.page_blocks(f'<div class="{name}"><p>Tea is ready.</p></div>')
+
+
 def test_notices_inside_articles_are_cut_but_copied_articles_stay(spark):
     def page(text, beside=""):
         return f"<body><div>{beside}</div><article><h1><a href=x>{text[:9]}</a></h1><p>{text}</p><p>Read our other offers</p></article>"
