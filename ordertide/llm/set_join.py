@@ -19,7 +19,9 @@ Groups of copies never turn into all their pairs:
   side has flips one bit, so the differing bits never exceed the differing
   windows and the sketch loses nothing.
 
-Every candidate is verified on the full sets.
+A longer sketch of the same kind sorts out most other candidates, which are
+long texts that the small one can't tell apart.  Every candidate that is left is
+verified on the full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import connected_components
@@ -42,6 +44,8 @@ SLACK = 1.5
 COUNTER_BITS = 18
 """Frequencies of segment contents are kept in 2**COUNTER_BITS counters (1 MB)."""
 SKETCH_WORDS = 4
+FINE_WORDS = 32
+"""Words of the longer sketch, which tells sets of up to about 4,600 windows apart."""
 BROADCAST_ROWS = 1_000_000
 """Ids of documents to verify are broadcast up to this number, and joined beyond it."""
 
@@ -53,14 +57,14 @@ def most_differing(n, other, percent: int):
 
 def _bands(n: int, percent: int) -> Iterator[tuple[int, int, int]]:
     """The bands in which a set of ``n`` windows meets partners: (band, segments, picks)."""
-    own = int(np.log(n) / np.log(BAND) + 1e-9)
+    own = band = int(np.log(n) / np.log(BAND) + 1e-9)
     largest = n * 100 // percent
-    for band in (own, own + 1):
-        first, last = int(np.ceil(BAND**band - 1e-9)), int(np.ceil(BAND ** (band + 1) - 1e-9)) - 1
-        if band == own or largest >= first:
-            last = max(last, n) if band == own else last
-            segments = int(np.ceil(SLACK * (most_differing(last, last, percent) + 1)))
-            yield band, segments, most_differing(n, min(largest, last), percent) + 1
+    while band == own or largest >= int(np.ceil(BAND**band - 1e-9)):
+        last = int(np.ceil(BAND ** (band + 1) - 1e-9)) - 1
+        last = max(last, n) if band == own else last
+        segments = int(np.ceil(SLACK * (most_differing(last, last, percent) + 1)))
+        yield band, segments, most_differing(n, min(largest, last), percent) + 1
+        band += 1
 
 
 def segment_keys(windows: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -80,41 +84,42 @@ def _counter(keys: np.ndarray) -> np.ndarray:
 
 
 def _describe(size: int, percent: int):
-    """Per document: set size, set fingerprint, parity sketch; and segment counts."""
+    """Per document: set size, set fingerprint, parity sketches; and segment counts."""
     fields = [("id", pa.int64()), ("n", pa.int64()), ("node", pa.int64())]
     fields += [(f"s{i}", pa.int64()) for i in range(SKETCH_WORDS)]
-    fields += [("counters", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]
+    fields += [("fine", pa.list_(pa.int64())), ("counters", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]
     schema = pa.schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             rows = np.zeros((batch.num_rows, 2 + SKETCH_WORDS), np.int64)
-            seen = []
+            seen, fine = [], [None] * batch.num_rows
             for i, text in enumerate(batch.column("text")):
                 windows = shingle_set(text.as_py(), size)
                 rows[i, 0] = len(windows)
                 if len(windows):
                     rows[i, 1] = fingerprint(windows)
-                    rows[i, 2:] = sketch(windows).view(np.int64)
+                    rows[i, 2:] = sketch(windows, SKETCH_WORDS).view(np.int64)
+                    fine[i] = sketch(windows, FINE_WORDS).view(np.int64)
                     seen += [_counter(keys) for keys, _ in segment_keys(windows, percent)]
             if seen:
                 counts += np.bincount(np.concatenate(seen), minlength=len(counts))
-            columns = [batch.column("id"), *(pa.array(c) for c in rows.T)]
+            columns = [batch.column("id"), *(pa.array(c) for c in rows.T), pa.array(fine, schema.field("fine").type)]
             none = pa.nulls(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [*columns, none.cast(schema.field("counters").type), none.cast(schema.field("counts").type)],
                 schema=schema,
             )
         used = np.flatnonzero(counts)
-        last = [[None]] * (3 + SKETCH_WORDS) + [[used], [counts[used]]]
+        last = [[None]] * (4 + SKETCH_WORDS) + [[used], [counts[used]]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(v, f.type) for v, f in zip(last, schema, strict=True)], schema=schema
         )
 
     ddl = "id long, n long, node long, "
     ddl += "".join(f"s{i} long, " for i in range(SKETCH_WORDS))
-    return run, ddl + "counters array<int>, counts array<int>"
+    return run, ddl + "fine array<long>, counters array<int>, counts array<int>"
 
 
 def fingerprint(windows: np.ndarray) -> np.int64:
@@ -122,18 +127,18 @@ def fingerprint(windows: np.ndarray) -> np.int64:
     return mix(mix(windows).sum(keepdims=True)).view(np.int64)[0]
 
 
-def sketch(windows: np.ndarray) -> np.ndarray:
-    """One parity bit per residue class of the set's window hashes."""
-    bits = np.bincount((mix(windows) % U(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+def sketch(windows: np.ndarray, words: int) -> np.ndarray:
+    """One parity bit per residue class of the set's window hashes, in ``words`` integers."""
+    bits = np.bincount((mix(windows) % U(64 * words)).astype(np.int64), minlength=64 * words)
     return np.packbits((bits & 1).astype(np.uint8)).view(U)
 
 
 def _pick(size: int, percent: int, counts):
-    """The cheapest segments of each document's set, as (key, node)."""
+    """The cheapest segments of each different set that a task meets, as (key, node)."""
     schema = pa.schema([("key", pa.int64()), ("node", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = counts.value
+        frequency, met = counts.value, set()
         for batch in batches:
             picked, owners = [], []
             for text in batch.column("text"):
@@ -141,6 +146,9 @@ def _pick(size: int, percent: int, counts):
                 if not len(windows):
                     continue
                 node = fingerprint(windows)
+                if node in met:
+                    continue
+                met.add(node)
                 for keys, picks in segment_keys(windows, percent):
                     order = np.lexsort((keys, frequency[_counter(keys)]))[:picks]
                     picked.append(keys[order].view(np.int64))
@@ -153,9 +161,18 @@ def _pick(size: int, percent: int, counts):
     return run, "key long, node long"
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets reach the threshold."""
-    pairs = stage(pairs.distinct(), "pairs")
+    bits = F.aggregate(
+        F.zip_with("x.fine", "y.fine", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n
+    )
+    pairs = (
+        pairs.distinct()
+        .join(nodes.select("id", "n", "fine").alias("x"), F.expr("a = x.id"))
+        .join(nodes.select("id", "n", "fine").alias("y"), F.expr("b = y.id"))
+        .where(_leaves_room(bits, "x", "y", percent))
+    )
+    pairs = stage(pairs.select("a", "b"), "pairs")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
@@ -199,7 +216,7 @@ def similar_documents(
 
     run, schema = _describe(size, percent)
     described = stage(texts.mapInArrow(run, schema), "described")
-    docs = described.where("counters is null").drop("counters", "counts")
+    docs = described.where("counters is null").select("id", "n", "node")
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     per_counter = (
         described.where("counters is not null")
@@ -212,22 +229,20 @@ def similar_documents(
 
     # Equal sets are one node, verified on the document with the smallest id.
     nodes = stage(
-        docs.where("n > 0 and id is not null").groupBy("node").agg(
+        described.where("n > 0 and id is not null").groupBy("node").agg(
             F.min("id").alias("id"),
-            F.first("n").alias("n"),
-            *(F.first(f"s{i}").alias(f"s{i}") for i in range(SKETCH_WORDS)),
+            *(F.first(c).alias(c) for c in ("n", *(f"s{i}" for i in range(SKETCH_WORDS)), "fine")),
         ),
         "nodes",
     )
     run, schema = _pick(size, percent, spark.sparkContext.broadcast(counts))
-    picks = stage(texts.mapInArrow(run, schema), "picks")
-    hubs = (
-        picks.groupBy("key")
-        .agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-        .where("hub < last")
-        .select("key", "hub")
+    # Nearly all segments belong to one node only.  A single shuffle finds the others
+    # and their hubs; a node is in a bucket once, so no bucket outgrows the nodes.
+    bucket = Window.partitionBy("key")
+    picks = texts.mapInArrow(run, schema).withColumns(
+        {"hub": F.min("node").over(bucket), "last": F.max("node").over(bucket)}
     )
-    buckets = stage(picks.join(hubs, "key").distinct(), "buckets")
+    buckets = stage(picks.where("hub < last").select("key", "node", "hub").distinct(), "buckets")
 
     near_hub = (
         buckets.where("node != hub").select("node", "hub").distinct().alias("p")
@@ -236,10 +251,10 @@ def similar_documents(
         .where(_may_link("x", "y", percent))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
-    links = stage(_verified(near_hub, texts, size, percent), "links")
+    links = stage(_verified(near_hub, nodes, texts, size, percent), "links")
 
     # What is left: members of a bucket that are not in its hub's component.
-    grouped = nodes.join(connected_components(links), "id", "left")
+    grouped = nodes.drop("fine").join(connected_components(links), "id", "left")
     grouped = grouped.withColumn("component_id", F.coalesce("component_id", "id"))
     placed = buckets.join(grouped, "node")
     main = placed.where("node = hub").select("key", F.col("component_id").alias("main"))
@@ -253,7 +268,7 @@ def similar_documents(
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     )
-    links = links.unionByName(_verified(rest, texts, size, percent))
+    links = links.unionByName(_verified(rest, nodes, texts, size, percent))
 
     placed = nodes.select("node", "id").join(connected_components(links), "id", "left")
     placed = placed.select("node", F.coalesce("component_id", "id").alias("component_id"))
@@ -265,11 +280,14 @@ def similar_documents(
 
 
 def _may_link(x: str, y: str, percent: int):
-    """Whether the sizes and sketches of two sets leave room for a link."""
+    """Whether the sizes and small sketches of two sets leave room for a link."""
     n, o = F.col(f"{x}.n"), F.col(f"{y}.n")
     bits = sum(
         F.bit_count(F.col(f"{x}.s{i}").bitwiseXOR(F.col(f"{y}.s{i}"))) for i in range(SKETCH_WORDS)
     )
-    return (100 * F.least(n, o) >= percent * F.greatest(n, o)) & (
-        bits * (100 + percent) <= (n + o) * (100 - percent)
-    )
+    return (100 * F.least(n, o) >= percent * F.greatest(n, o)) & _leaves_room(bits, x, y, percent)
+
+
+def _leaves_room(bits, x: str, y: str, percent: int):
+    """Whether two sets whose sketches differ in so many bits can link."""
+    return bits * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)

@@ -66,6 +66,23 @@ def test_near_copies_equal_brute_force(documents, texts, size, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_windows_are_only_gathered_for_likely_links(spark, monkeypatch):
+    passage = [f"shared{k}" for k in range(1260)]
+    rows = [(i, " ".join(passage + [f"own{i}x{k}" for k in range(340)])) for i in range(6)]
+    rows.append((6, rows[0][1] + " end"))
+    gathered, stage = [], set_join.stage
+
+    def watched(frame, name):
+        found = stage(frame, name)
+        gathered.extend(r.id for r in (found.collect() if name == "sets" else ()))
+        return found
+
+    monkeypatch.setattr(set_join, "stage", watched)
+    found = set_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in found} == {**{i: i for i in range(6)}, 6: 0}
+    assert set(gathered) == {0, 6}
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(200))
     random.shuffle(chain)
