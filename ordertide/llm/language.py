@@ -15,7 +15,7 @@ once per language.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +56,20 @@ def _blocks(text: str):
         yield _grams(raw[at : at + BLOCK + ORDER])
 
 
+def _gathered(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """The grams of many texts, about TOGETHER of them at a time."""
+    blocks, size = [], 0
+    for text in texts:
+        for block in _blocks(text):
+            blocks.append(block)
+            size += len(block)
+            if size >= TOGETHER:
+                yield np.concatenate(blocks)
+                blocks, size = [], 0
+    if blocks:
+        yield np.concatenate(blocks)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` are in the sorted ``keys``, and the places of those."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -149,6 +163,29 @@ def build_model(counts: pd.DataFrame) -> Model:
     )
 
 
+def _count_grams(rows: DataFrame) -> pd.DataFrame:
+    """How often each gram occurs in the whole texts of ``rows(part, lang, text)``.
+
+    Only different grams travel; their number hardly grows with the texts.
+    """
+
+    def count(frames):
+        for frame in frames:
+            for (part, name), texts in frame.groupby(["part", "lang"])["text"]:
+                for grams in _gathered(texts):
+                    grams, n = np.unique(grams, return_counts=True)
+                    yield pd.DataFrame({"part": part, "lang": name, "gram": grams.astype(np.int64), "n": n})
+
+    counts = (
+        rows.select("part", "lang", "text")
+        .mapInPandas(count, "part int, lang string, gram long, n long")
+        .groupBy("part", "lang", "gram")
+        .agg(F.sum("n").alias("n"))
+        .toPandas()
+    )
+    return counts.sort_values(["lang", "gram"])
+
+
 def train(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> Model:
@@ -168,22 +205,9 @@ def train(
         .select("id", "lang")
     )
 
-    def count(frames):
-        for frame in frames:
-            for name, texts in frame.groupby("lang")["text"]:
-                blocks = [np.empty(0, np.uint32), *(b for t in texts for b in _blocks(t))]
-                grams, n = np.unique(np.concatenate(blocks), return_counts=True)
-                yield pd.DataFrame({"lang": name, "gram": grams.astype(np.int64), "n": n})
-
     # The sample holds a bounded number of ids per language.
-    counts = (
-        rows.join(F.broadcast(sample), ["id", "lang"], "left_semi")
-        .mapInPandas(count, "lang string, gram long, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
-    )
-    return build_model(counts.sort_values(["lang", "gram"]))
+    sampled = rows.join(F.broadcast(sample), ["id", "lang"], "left_semi")
+    return build_model(_count_grams(sampled.withColumn("part", F.lit(0))))
 
 
 def language_of(documents: DataFrame, model: Model, text_col: str = "text") -> Column:
@@ -201,20 +225,22 @@ def language_of(documents: DataFrame, model: Model, text_col: str = "text") -> C
     return predict(F.col(text_col))
 
 
-def in_known_language(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
-) -> Column:
+def in_known_language(documents: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Column:
     """A column that says whether each whole text is written in one of the documents' languages.
 
     Encoded data, random letters and languages that no row is labelled with
     need many more bits a byte than other texts do.  Each half of the texts is
     coded with what was learned from the other half, as a text that was
-    learned from always codes well.  Texts without a letter are in no language;
+    learned from always codes well.  All labelled texts are learned from, and all
+    of them settle how many bits are usual.  Texts without a letter are in no language;
     without anything to learn from, all others are taken to be in one.
     """
-    hashed = F.xxhash64(text_col)
-    half = F.pmod(hashed, F.lit(2)).cast("int")
-    models = [train(documents.where(half != k), id_col, text_col, lang_col) for k in (0, 1)]
+    half = F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int")
+    labelled = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    counts = _count_grams(
+        labelled.select((1 - half).alias("part"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    )
+    models = [build_model(counts[counts["part"] == k]) for k in (0, 1)]
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     def lengths(texts: pd.Series, halves: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +260,8 @@ def in_known_language(
         bits, size = lengths(texts, halves)
         return pd.Series(np.where(bits > 0, np.round(bits / np.maximum(size, 1), 2), np.nan))
 
-    some = documents.where(F.col(lang_col).isNotNull() & (F.pmod(F.shiftright(hashed, 1), F.lit(5)) == 0))
     # Texts that weren't coded are null here: a filter on the result would code every text twice.
-    coded = some.select(per_byte(text_col, half).alias("b"))
+    coded = labelled.select(per_byte(text_col, half).alias("b"))
     usual = coded.agg(F.percentile("b", F.lit(USUAL))).first()[0]
     most = float("inf") if usual is None else FARTHEST * usual
 
