@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 LARGE_BASKET = 100
 """Orders with more skus are dealt out in slices of this many."""
+PAIRS_PER_TASK = 2_000_000
+"""Pairs that a task counts on average."""
 
 
 def bought_together(fact: DataFrame, k: int = 5) -> DataFrame:
     """For each sku the ``k`` others that share most orders with it.
 
-    Every order counts, whatever its size.  Pairs are counted where their order
-    is, and only the counts are shuffled.  The skus of a large order are cut into
-    slices that are paired with the whole order in different tasks.  Ties go to
-    the smaller sku.
+    Every order counts, whatever its size.  The number of tasks follows the number
+    of pairs, so that none counts more of them when there are more orders.  The
+    skus of a large order are cut into slices that are paired with the whole order
+    in different tasks.  Ties go to the smaller sku.
     """
     baskets = fact.groupBy("order_id").agg(F.collect_set("sku").alias("skus"))
-    slices = F.sequence(F.lit(0), F.size("skus") - 1, F.lit(LARGE_BASKET))
-    small = baskets.where(F.size("skus") <= LARGE_BASKET).select("skus", F.col("skus").alias("own"))
-    large = (
-        baskets.where(F.size("skus") > LARGE_BASKET)
-        .select("order_id", "skus", F.explode(slices).alias("start"))
-        .repartition("order_id", "start")
-        .select("skus", F.slice("skus", F.col("start") + 1, LARGE_BASKET).alias("own"))
-    )
-    pairs = small.unionByName(large).select("skus", F.explode("own").alias("sku")).select("sku", F.explode("skus").alias("other_sku"))
+    n = F.size("skus").cast("long")
+    all_pairs = baskets.agg(F.sum(n * n)).first()[0] or 0
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, -(-all_pairs // PAIRS_PER_TASK))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("skus") - 1, F.lit(0)), F.lit(LARGE_BASKET))
+    dealt = baskets.select("order_id", "skus", F.explode(starts).alias("start")).repartition(tasks, "order_id", "start")
+    own = F.slice("skus", F.col("start") + 1, LARGE_BASKET)
+    pairs = dealt.select("skus", F.explode(own).alias("sku")).select("sku", F.explode("skus").alias("other_sku"))
+    pairs = pairs.repartition(tasks, "sku", "other_sku")
     # A sku paired with itself counts its orders.
     counts = pairs.groupBy("sku", "other_sku").agg(F.count("*").alias("shared_order_count"))
     orders = counts.where("sku = other_sku").select("sku", F.col("shared_order_count").alias("sku_order_count"))

@@ -23,6 +23,15 @@ def test_large_orders_count_like_small_ones(spark, monkeypatch):
     assert sorted(map(tuple, behaviour.bought_together(fact).collect())) == sorted(expected)
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "PAIRS_PER_TASK", 50, raising=False)
+    lines = [(f"o_{i}", f"p_{k}") for i in range(10) for k in range(20)]
+    found = behaviour.bought_together(spark.createDataFrame(lines, "order_id string, sku string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and ", 80" in plan  # 10 orders of 400 pairs
+    assert found.count() == 20 * 5
+
+
 def test_cohorts_have_a_row_for_every_month(spark):
     orders = [("a", 1), ("a", 1), ("a", 4), ("b", 1), ("c", 3)]
     rows = [(u, dt.datetime(2025, m, 28, tzinfo=dt.timezone.utc)) for u, m in orders]
