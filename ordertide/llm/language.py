@@ -181,9 +181,9 @@ def _count_grams(rows: DataFrame) -> pd.DataFrame:
         .mapInPandas(count, "part int, lang string, gram long, n long")
         .groupBy("part", "lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow()  # as columns; single rows would take several times the memory
     )
-    return counts.sort_values(["lang", "gram"])
+    return counts.sort_by([("lang", "ascending"), ("gram", "ascending")]).to_pandas()
 
 
 def train(
