@@ -1,9 +1,8 @@
 """Aligning the tokens of two tokenizers over the same texts.
 
-Both tokenizers run over each whole text.  Where a token of either one begins
-with a space at the same byte, the ends before it are shared, and the document
-is cut there into windows of a word or so.  The same windows come up again and
-again, so each is aligned once and remembered by its token ids.
+Both tokenizers run over each whole text.  The bytes at which their tokens end are
+merged: between two such places lies one token of each side, and where both end,
+so does a group.
 
 Tokens are linked when their bytes overlap.  How often two ids are linked in the
 whole corpus is counted from the links of each document, which are kept beside
@@ -15,7 +14,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +24,6 @@ from pyspark.sql import functions as F
 from ordertide.llm.packing import SPLIT
 from ordertide.llm.storage import stage
 
-REMEMBERED = 200_000
-"""Windows that a task remembers at most."""
-BETWEEN = b"\xff" * 4
-"""Stands between the ids of both sides in what a window is remembered by."""
-LONGEST = 24
-"""Tokens in a window that is worth remembering."""
 PAIRS_AT_ONCE = 4_000_000
 """Counts of linked ids that tasks hold at a time (64 MB); more are looked up in turns."""
 
@@ -52,6 +44,9 @@ class ByteTokenizer:
     def encode(self, text: str) -> list[int]:
         return self._encoding.encode_ordinary(" " + text)
 
+    def decode(self, ids: list[int]) -> bytes:
+        return self._encoding.decode_bytes(ids)
+
 
 class PieceTokenizer:
     """BPE over pieces with byte fallback; the model puts the space before the text itself."""
@@ -68,62 +63,62 @@ class PieceTokenizer:
     def encode(self, text: str) -> list[int]:
         return self._model.encode(text)
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of overlapping tokens of a text, and which of them end a group.
+
+    Tokens are given by the bytes at which they end.  Between two such places lies
+    one token of each side, so every place stands for one pair: its two positions.
+    """
+    in_a, in_b = (np.zeros(ends_a[-1] + 1, bool) for _ in range(2))
+    in_a[ends_a] = in_b[ends_b] = True
+    ends = np.flatnonzero(in_a | in_b)
+    in_a, in_b = in_a[ends], in_b[ends]
+    return np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b, in_a & in_b
+
+
+def written(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, words: np.ndarray) -> bytes:
+    """The groups as ``a1,a2|b1;a3|b2``, from ids and the positions of each group's last tokens.
+
+    ``words`` holds the ids of both sides with the signs that can follow them.
+    """
+    order = np.empty(len(a) + len(b), np.int64)
+    ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    ends_a[last_a] = ends_b[last_b] = 1
+    before_a = np.concatenate(([0], last_b + 1))[np.cumsum(ends_a) - ends_a]  # tokens of b in earlier groups
+    before_b = (last_a + 1)[np.cumsum(ends_b) - ends_b]  # tokens of a up to the same group
+    order[np.arange(len(a)) + before_a] = 3 * a + ends_a
+    order[np.arange(len(b)) + before_b] = 3 * b + 2 * ends_b
+    return words[order].tobytes().translate(None, b"\0")[:-1]
+
+
+def id_words(count: int) -> np.ndarray:
+    """Each id below ``count`` followed by a comma, a bar and a semicolon."""
+    return np.array([f"{i}{sign}".encode() for i in range(count) for sign in ",|;"])
+
 
 def align(a: list[int], b: list[int], length_a, length_b) -> tuple[list[tuple[int, int]], list[str]]:
-    """The overlapping tokens of a window and its groups, written as ``a1,a2|b1``.
+    """The overlapping tokens of a text and its groups, written as ``a1,a2|b1``.
 
     Both id sequences cover the same bytes.  A group ends where tokens of both end.
     """
-    links, groups = [], []
-    i = j = first_i = first_j = 0
-    ahead = length_a[a[0]] - length_b[b[0]]  # bytes by which the first one's token ends later
-    while True:
-        links.append((a[i], b[j]))
-        if ahead < 0:
-            i += 1
-            ahead += length_a[a[i]]
-        elif ahead > 0:
-            j += 1
-            ahead -= length_b[b[j]]
-        else:
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            if i == len(a):
-                return links, groups
-            first_i, first_j = i, j
-            ahead = length_a[a[i]] - length_b[b[j]]
+    ends_a, ends_b = (np.cumsum([length[x] for x in ids]) for ids, length in ((a, length_a), (b, length_b)))
+    a, b = np.array(a), np.array(b)
+    i, j, last = overlaps(ends_a, ends_b)
+    groups = written(a, b, i[last], j[last], id_words(max(a.max(), b.max()) + 1))
+    return list(zip(a[i].tolist(), b[j].tolist(), strict=True)), groups.decode().split(";")
 
 
 class Aligner:
-    """Aligns texts and remembers the windows it has seen."""
+    """Aligns texts as they are encoded by two tokenizers."""
 
     def __init__(self, a, b):
         self.a, self.b = a, b
-        self._length_a, self._length_b = ([len(t) for t in x.tokens] for x in (a, b))
-        self._arrays = [
-            (np.array([len(t) for t in x.tokens]), np.array([t[:1] == b" " for t in x.tokens])) for x in (a, b)
-        ]
-        self._windows: dict[bytes, tuple[bytes, str]] = {}
-
-    def _cuts(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Where windows begin: tokens of both that start with a space at the same byte."""
-        places = []
-        for ids, (length, spaced) in zip((a, b), self._arrays, strict=True):
-            marked = np.flatnonzero(spaced[ids])
-            places.append(((np.cumsum(length[ids]) - length[ids])[marked], marked))
-        (bytes_a, at_a), (bytes_b, at_b) = places
-        _, i, j = np.intersect1d(bytes_a, bytes_b, assume_unique=True, return_indices=True)
-        return zip([*at_a[i].tolist(), len(a)], [*at_b[j].tolist(), len(b)], strict=True)
-
-    def _window(self, key: bytes, a: list[int], b: list[int]) -> tuple[bytes, str]:
-        links, groups = align(a, b, self._length_a, self._length_b)
-        pieces = len(self.b.tokens)
-        found = array("I", [x * pieces + y for x, y in links]).tobytes(), ";".join(groups)
-        if len(a) + len(b) <= LONGEST:
-            if len(self._windows) >= REMEMBERED:
-                self._windows.clear()
-            self._windows[key] = found
-        return found
+        self._length_a, self._length_b = (np.array([len(t) for t in x.tokens]) for x in (a, b))
+        self._words = id_words(max(len(a.tokens), len(b.tokens)))
 
     def document(self, text: str | None) -> tuple[int, int, int, bytes, str]:
         """Tokens of either side, groups, links as id pairs, and a digest of the groups."""
@@ -131,19 +126,14 @@ class Aligner:
         if not text:
             return nothing
         a, b, whole = self.a.encode(text), self.b.encode(text), b" " + text.encode()
-        if any(b"".join(map(x.tokens.__getitem__, ids)) != whole for x, ids in ((self.a, a), (self.b, b))):
+        if self.a.decode(a) != whole or self.b.decode(b) != whole:
             return nothing
-        ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
-        raw_a, raw_b, known = ids_a.tobytes(), ids_b.tobytes(), self._windows
-        windows, i, j = [], 0, 0
-        for k, m in self._cuts(ids_a, ids_b):
-            if k:
-                key = raw_a[4 * i : 4 * k] + BETWEEN + raw_b[4 * j : 4 * m]
-                windows.append(known.get(key) or self._window(key, a[i:k], b[j:m]))
-                i, j = k, m
-        links, groups = zip(*windows, strict=True)
-        groups = ";".join(groups)
-        return len(a), len(b), groups.count("|"), b"".join(links), hashlib.sha256(groups.encode()).hexdigest()
+        a, b = np.array(a), np.array(b)
+        i, j, last = overlaps(np.cumsum(self._length_a[a]), np.cumsum(self._length_b[b]))
+        links = (a[i] * len(self.b.tokens) + b[j]).astype("<u4")
+        last_a, last_b = i[last], j[last]
+        groups = written(a, b, last_a, last_b, self._words)
+        return len(a), len(b), len(last_a), links.tobytes(), hashlib.sha256(groups).hexdigest()
 
 
 def _aligned(path_a: str, path_b: str):

@@ -3,6 +3,7 @@
 All texts and spelling errors are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -160,3 +161,26 @@ def test_groups_are_the_shortest_shared_runs():
     links, groups = token_alignment.align([1, 2, 3], [7, 8, 9], {1: 2, 2: 3, 3: 1}, {7: 2, 8: 1, 9: 3})
     assert links == [(1, 7), (2, 8), (2, 9), (3, 9)]
     assert groups == ["1|7", "2,3|8,9"]
+
+
+def test_digests_are_of_all_groups():
+    class Letters:
+        """Cuts a text behind the space into pieces of one size."""
+
+        tokens = [bytes([i]) * 2 for i in range(128)] + [bytes([i]) for i in range(128)]
+
+        def __init__(self, size):
+            self.size = size
+
+        def encode(self, text):
+            text = f" {text}".encode()
+            return [text[0] + 128, *text[1::2]] if self.size == 2 else [x + 128 for x in text]
+
+        def decode(self, ids):
+            return b"".join(self.tokens[i] for i in ids)
+
+    found = token_alignment.Aligner(Letters(2), Letters(1)).document("aabb")
+    groups = b"160|160;97|225,225;98|226,226"
+    links = [(160, 160), (97, 225), (97, 225), (98, 226), (98, 226)]
+    links = b"".join((256 * i + k).to_bytes(4, "little") for i, k in links)
+    assert found == (3, 5, 3, links, hashlib.sha256(groups).hexdigest())
