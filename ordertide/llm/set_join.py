@@ -14,8 +14,9 @@ Groups of copies never turn into all their pairs:
 * documents with equal sets are one node;
 * in each bucket of equal segments, members are first checked against one hub,
   which joins nearly all true groups in linear work;
+* a second hub, another one in each bucket, joins most of what is left;
 * only members of a bucket that are still in different components are paired,
-  and only if a small parity sketch allows the link.  A window that only one
+  and only if parity sketches allow the link.  A window that only one
   side has flips one bit, so the differing bits never exceed the differing
   windows and the sketch loses nothing.
 
@@ -163,14 +164,11 @@ def _pick(size: int, percent: int, counts):
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets reach the threshold."""
-    bits = F.aggregate(
-        F.zip_with("x.fine", "y.fine", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n
-    )
     pairs = (
         pairs.distinct()
         .join(nodes.select("id", "n", "fine").alias("x"), F.expr("a = x.id"))
         .join(nodes.select("id", "n", "fine").alias("y"), F.expr("b = y.id"))
-        .where(_leaves_room(bits, "x", "y", percent))
+        .where(_leaves_room(_fine_bits("x", "y"), "x", "y", percent))
     )
     pairs = stage(pairs.select("a", "b"), "pairs")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
@@ -193,6 +191,35 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
     ).select("a", "b")
 
 
+def _apart(buckets: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components besides the hub, with their sketches.
+
+    All members have been compared with the hub, so it is left out, and with it
+    every bucket of two.  ``main`` is the hub's component.
+    """
+    grouped = nodes.select("node", "id").join(connected_components(links), "id", "left")
+    grouped = grouped.select("node", F.coalesce("component_id", "id").alias("component_id"))
+    bucket = Window.partitionBy("key")
+    hub = F.col("node") == F.col("hub")
+    placed = buckets.join(grouped, "node").withColumns(
+        {
+            "main": F.max(F.when(hub, F.col("component_id"))).over(bucket),
+            "least": F.min(F.when(~hub, F.col("component_id"))).over(bucket),
+            "greatest": F.max(F.when(~hub, F.col("component_id"))).over(bucket),
+        }
+    )
+    placed = placed.where("node != hub and least < greatest").select("key", "node", "component_id", "main")
+    return stage(placed.join(nodes, "node"), "placed")
+
+
+def _across(members: DataFrame, others: DataFrame, percent: int, also=True) -> DataFrame:
+    """Pairs of the same bucket from different components that both sketches allow to link."""
+    apart = F.expr("x.key = y.key and x.component_id != y.component_id") & also
+    room = _may_link("x", "y", percent) & _leaves_room(_fine_bits("x", "y"), "x", "y", percent)
+    pairs = members.alias("x").join(others.alias("y"), apart & room)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def similar_documents(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -253,21 +280,15 @@ def similar_documents(
     )
     links = stage(_verified(near_hub, nodes, texts, size, percent), "links")
 
-    # What is left: members of a bucket that are not in its hub's component.
-    grouped = nodes.drop("fine").join(connected_components(links), "id", "left")
-    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "id"))
-    placed = buckets.join(grouped, "node")
-    main = placed.where("node = hub").select("key", F.col("component_id").alias("main"))
-    placed = stage(placed.join(main, "key"), "placed")
-    apart = placed.where("component_id != main")
-    rest = (
-        apart.alias("x")
-        .join(
-            placed.alias("y"),
-            F.expr("x.key = y.key and x.component_id != y.component_id") & _may_link("x", "y", percent),
-        )
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    )
+    # What is left: members of a bucket that are in different components.  Near copies share
+    # many buckets, and a second hub, drawn by each bucket for itself, joins what their one
+    # common hub left apart.  Only then are members paired, so few pairs are true links.
+    placed = _apart(buckets, nodes, links)
+    drawn = F.min_by("node", F.xxhash64("key", "node")).over(bucket)
+    second = placed.withColumn("second", drawn).where("node = second")
+    links = stage(links.unionByName(_verified(_across(placed, second, percent), nodes, texts, size, percent)), "links")
+    placed = _apart(buckets, nodes, links)
+    rest = _across(placed.where("component_id != main"), placed, percent, F.expr("y.component_id = y.main or x.id < y.id"))
     links = links.unionByName(_verified(rest, nodes, texts, size, percent))
 
     placed = nodes.select("node", "id").join(connected_components(links), "id", "left")
@@ -288,6 +309,12 @@ def _may_link(x: str, y: str, percent: int):
     return (100 * F.least(n, o) >= percent * F.greatest(n, o)) & _leaves_room(bits, x, y, percent)
 
 
+def _fine_bits(x: str, y: str):
+    """In how many bits the longer sketches of two sets differ."""
+    differing = F.zip_with(f"{x}.fine", f"{y}.fine", lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+
+
 def _leaves_room(bits, x: str, y: str, percent: int):
     """Whether two sets whose sketches differ in so many bits can link."""
     return bits * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)

@@ -66,6 +66,23 @@ def test_near_copies_equal_brute_force(documents, texts, size, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_members_of_a_bucket_that_cannot_link_are_not_paired(spark, monkeypatch):
+    base, rows = [f"shared{k}" for k in range(400)], []
+    for i in range(40):
+        changed = random.Random(i).sample(range(0, 400, 6), 7)
+        rows.append((i, " ".join(f"own{i}x{k}" if k in changed else w for k, w in enumerate(base))))
+    counts, verified = [], set_join._verified
+
+    def watched(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(set_join, "_verified", watched)
+    found = set_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in found) == list(range(40))
+    assert max(counts[1:]) == 0  # all but the comparisons with one hub
+
+
 def test_windows_are_only_gathered_for_likely_links(spark, monkeypatch):
     passage = [f"shared{k}" for k in range(1260)]
     rows = [(i, " ".join(passage + [f"own{i}x{k}" for k in range(340)])) for i in range(6)]
