@@ -218,3 +218,13 @@ def test_accepted_forms(spark):
     assert hours == [8, 6, 8]
     assert found["o_4"]["items"][0]["price"] == 10**19 and "o_5" in found
     assert rejected_orders(parse_order_docs(docs_frame(spark, [order(created="2025-03-03T8:00"), order(created="2025-03-03T08")]))).count() == 2
+
+
+def test_unusual_items_keep_the_values_of_the_wide_type(spark):
+    bodies = [order(items=[{"sku": "p_1", "qty": q, "price": p}]) for q, p in
+              [(2, 1.5), (123456789012, 1), (2, 123456789012.25), (2, "7.5"), (2.5, 1), (2, None)]]
+    rows = parse_order_docs(docs_frame(spark, bodies)).orderBy("doc_id").collect()
+    assert [r["reject_reason"] for r in rows] == [None] * 4 + ["malformed", None]
+    found = [(i["qty"], i["price"], i["price_defaulted"]) for r in rows if r["reject_reason"] is None for i in r["items"]]
+    assert found == [(2, Decimal("1.5"), False), (123456789012, 1, False), (2, Decimal("123456789012.25"), False),
+                     (2, Decimal("7.5"), False), (2, 0, True)]
