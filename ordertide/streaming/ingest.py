@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.operators.orders import parse_order_docs, rejected_orders
+from ordertide.operators.orders import REJECT_COLUMNS, parse_order_docs, rejected_orders
 from ordertide.plans.upsert import upsert_batch
 from ordertide.schemas import ORDER_DOCS, column_names
 from ordertide.session import ensure_utc
@@ -35,7 +35,8 @@ def start_reject_stream(
 ) -> StreamingQuery:
     """Quarantine rejected records as they land (append-only, exactly once)."""
     ensure_utc(landed.sparkSession)
-    rejects = rejected_orders(parse_order_docs(landed.select(*column_names(ORDER_DOCS)))).select(
+    parsed = parse_order_docs(landed.select(*column_names(ORDER_DOCS)), columns=REJECT_COLUMNS)
+    rejects = rejected_orders(parsed).select(
         "doc_id", "order_id", "reject_reason", "body", "received_at"
     )
     writer = (

@@ -228,3 +228,11 @@ def test_unusual_items_keep_the_values_of_the_wide_type(spark):
     found = [(i["qty"], i["price"], i["price_defaulted"]) for r in rows if r["reject_reason"] is None for i in r["items"]]
     assert found == [(2, Decimal("1.5"), False), (123456789012, 1, False), (2, Decimal("123456789012.25"), False),
                      (2, Decimal("7.5"), False), (2, 0, True)]
+
+
+def test_chosen_columns_are_parsed_without_the_others(spark):
+    docs = docs_frame(spark, [order(), order(created="NaT"), order(items=[])])
+    chosen = ("doc_id", "reject_reason")
+    some = parse_order_docs(docs, columns=chosen)
+    assert sorted(some.collect()) == sorted(parse_order_docs(docs).select(*chosen).collect())
+    assert "price_defaulted" not in some._jdf.queryExecution().optimizedPlan().toString()
