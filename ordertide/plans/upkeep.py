@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordertide.operators.orders import latest_orders, parse_order_docs, rejected_orders
+from ordertide.operators.orders import latest_orders, normalize_orders, parse_order_docs, rejected_orders
 from ordertide.operators.star import conform, dim_product, dim_user, fact_order_uncast
 from ordertide.plans.batch import (
     export_fact_snapshot,
@@ -115,7 +115,7 @@ def rebuild_from_archive(
     if archive.isEmpty():
         raise ValueError(f"no archived records in {wh.raw}")
     parsed = stage(parse_order_docs(archived_once(archive), formats), wh.staging(run_id, "parsed"))
-    latest = stage(latest_orders(parsed.where("reject_reason IS NULL")), wh.staging(run_id, "latest"))
+    latest = stage(latest_orders(normalize_orders(parsed)), wh.staging(run_id, "latest"))
     fact = conform(fact_order_uncast(latest), FACT_ORDER)
     write_quarantine(rejected_orders(parsed), wh.quarantine, whole=True)
     replace_dimension(dim_user(latest, user_lookup), wh.dim_user, DIM_USER)

@@ -87,6 +87,14 @@ def test_a_rebuild_from_several_runs_equals_one_full_load(spark, target, lookups
     assert K.read_archive(spark, Warehouse(target)).count() == archived
 
 
+def test_a_rebuild_finds_latest_versions_without_moving_bodies(spark, target, lookups, monkeypatch):
+    full_load(spark, landed(spark, SAMPLE_ORDERS), *lookups, target)
+    monkeypatch.setattr(K, "drop_run_staging", lambda *_: None)
+    K.rebuild_from_archive(spark, *lookups, target)
+    staged = spark.read.parquet(f"{Warehouse(target).staging_root}/*/latest")
+    assert staged.count() > 0 and "body" not in staged.columns
+
+
 def test_without_an_archive_nothing_is_rebuilt(spark, target, lookups, tmp_path):
     with pytest.raises(ValueError, match="no archived records"):
         K.rebuild_from_archive(spark, *lookups, str(tmp_path / "new"))
