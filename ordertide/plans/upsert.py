@@ -394,16 +394,24 @@ def ingest_new_files(
     of the run succeeded, so a file is applied once even across restarts.
     """
     landed = docs.select(*column_names(ORDER_DOCS))
-    per_file = landed.groupBy("source_file").agg(F.max("received_at").alias("_last"))
+    per_file = landed.groupBy("source_file").agg(
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last")
+    )
     ready = per_file.where(F.col("_last") < F.lit(until)).join(
         processed_files(spark, target).select("source_file"), "source_file", "left_anti"
     )
-    batch = landed.join(ready.select("source_file"), "source_file", "left_semi")
     run_id = new_run_id()
-    files = stage(ready.select("source_file"), Warehouse(target).staging(run_id, "files"))
-    if files.limit(1).count() == 0:
+    files = stage(ready, Warehouse(target).staging(run_id, "files"))
+    first, last = files.agg(F.unix_micros(F.min("_first")), F.unix_micros(F.max("_last"))).first()
+    if last is None:
         drop_run_staging(spark, Warehouse(target).run_staging(run_id))
         return None
+    # The scan itself can leave out what landed at other times.
+    landed_at = F.col("received_at")
+    recent = landed.where(
+        landed_at.isNull() | landed_at.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    )
+    batch = recent.join(files.select("source_file"), "source_file", "left_semi")
     result = upsert_batch(
         spark, batch, user_lookup, product_lookup, target, run_id=run_id, drop_staging=False
     )

@@ -103,3 +103,20 @@ def test_a_batch_stopped_at_any_write_is_repaired_by_a_retry(spark, target, monk
 
 def stopped(*args, **kwargs):
     raise InterruptedError
+
+
+def test_a_run_scans_only_the_time_in_which_its_files_landed(spark, target, tmp_path, monkeypatch):
+    path, batches, apply = str(tmp_path / "docs"), [], U.upsert_batch
+
+    def watched(session, docs, *args, **kwargs):
+        batches.append((docs.count(), docs._jdf.queryExecution().executedPlan().toString()))
+        return apply(session, docs, *args, **kwargs)
+
+    landed(spark).write.parquet(path)
+    monkeypatch.setattr(U, "upsert_batch", watched)
+    users, products = users_frame(spark, SAMPLE_USERS), products_frame(spark, SAMPLE_PRODUCTS)
+    for days in (1, 2):
+        until = T0 + dt.timedelta(days=days)
+        U.ingest_new_files(spark, spark.read.parquet(path), users, products, target, until)
+    assert [n for n, _ in batches] == [len(SAMPLE_ORDERS), len(RESTATED)]
+    assert all("GreaterThanOrEqual(received_at" in plan for _, plan in batches)
