@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ordertide.functions.timeparse import parse_instant
-from ordertide.operators.orders import LANDING_ORDER, latest_orders, parse_order_docs
+from ordertide.operators.orders import LANDING_ORDER, latest_orders, normalize_orders, parse_order_docs
 from ordertide.operators.star import (
     UNKNOWN_COUNTRY,
     UNKNOWN_EMAIL,
@@ -214,7 +214,7 @@ def _apply_orders(
 ) -> None:
     """Store the batch's orders that are newer than their stored versions."""
     rid = result.run_id
-    batch_latest = latest_orders(parsed.where(F.col("reject_reason").isNull()))
+    batch_latest = latest_orders(normalize_orders(parsed))
     # Only the stored versions of this batch's orders matter.  A semi join
     # with the batch's keys lets adaptive execution broadcast them when the
     # batch is small (its size is checked at run time), so the stored table

@@ -105,6 +105,12 @@ def stopped(*args, **kwargs):
     raise InterruptedError
 
 
+def test_bodies_are_not_moved_to_find_the_latest_versions(spark, target):
+    users, products = users_frame(spark, SAMPLE_USERS), products_frame(spark, SAMPLE_PRODUCTS)
+    result = U.upsert_batch(spark, landed(spark), users, products, target, drop_staging=False)
+    assert "body" not in spark.read.parquet(Warehouse(target).staging(result.run_id, "winners")).columns
+
+
 def test_a_run_scans_only_the_time_in_which_its_files_landed(spark, target, tmp_path, monkeypatch):
     path, batches, apply = str(tmp_path / "docs"), [], U.upsert_batch
 
